@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.operators import availability, demand, dims, ledger as ledger_ops, reorder, stock, supply
+from stockwise.operators import availability, demand, ledger as ledger_ops, reorder, stock, summaries, supply
 from stockwise.plans import snapshot as snap
 from stockwise.plans.inputs import RunInputs
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
@@ -313,3 +313,23 @@ def atp_snapshot_frame(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAUL
     inp = _inputs(spark, root, countries, run_date)
     d = _as_of(run_date, as_of)
     return reorder.format_report(snap.snapshot_rows(inp, [d])).select(*snap.REPORT_COLUMNS)
+
+
+# Lead-time statistics and availability counts.
+
+def _receipts(inp: RunInputs) -> DataFrame:
+    supply_y = inp.supply.where(F.col("day") == F.lit(inp.yesterday))
+    return summaries.receipt_days(inp.ledger, supply_y, inp.policy)
+
+
+def supplier_lead_time_scorecard(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    inp = _inputs(spark, root, countries, run_date)
+    return summaries.supplier_lead_time_scorecard(_receipts(inp), supply.supplier_lead_time(inp.supply))
+
+
+def approx_lead_time_quantiles(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    return summaries.approx_lead_time_quantiles(_receipts(_inputs(spark, root, countries, run_date)))
+
+
+def approx_distinct_active_skus(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    return summaries.approx_distinct_active_skus(_inputs(spark, root, countries, run_date).core)
