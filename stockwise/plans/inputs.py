@@ -7,6 +7,7 @@ prepared frames lazily; nothing is computed until an action runs.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwise.operators import dims, ledger as ledger_ops, stock, supply as supply_ops
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from stockwise.sources import scans
-from stockwise.sources.tables import read_table
+from stockwise.sources.tables import SCHEMAS, read_table, table_path
 
 
 class RunInputs:
@@ -26,7 +27,9 @@ class RunInputs:
         countries: Sequence[str] = DEFAULT_COUNTRIES,
         run_date: dt.date = DEFAULT_RUN_DATE,
         policy: Policy = DEFAULT_POLICY,
+        allow_missing: bool = False,
     ):
+        self.allow_missing = allow_missing
         self.spark = spark
         self.root = root
         self.countries = tuple(countries)
@@ -38,6 +41,10 @@ class RunInputs:
         return self.run_date - dt.timedelta(days=1)
 
     def raw(self, name: str) -> DataFrame:
+        """A source table; with ``allow_missing`` an absent table reads as empty
+        (streams stage a table only once its first rows arrive)."""
+        if self.allow_missing and not os.path.exists(table_path(self.root, name)):
+            return self.spark.createDataFrame([], SCHEMAS[name])
         return read_table(self.spark, self.root, name)
 
     # Scans.

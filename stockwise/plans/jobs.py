@@ -333,3 +333,13 @@ def approx_lead_time_quantiles(spark, root, countries=DEFAULT_COUNTRIES, run_dat
 
 def approx_distinct_active_skus(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return summaries.approx_distinct_active_skus(_inputs(spark, root, countries, run_date).core)
+
+
+def stockout_onsets(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    inp = _inputs(spark, root, countries, run_date)
+    return availability.stockout_onsets(inp.core, inp.yesterday, inp.policy)
+
+
+def oos_before_window(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    inp = _inputs(spark, root, countries, run_date)
+    return availability.oos_before_window(inp.core, run_date - dt.timedelta(days=28))

@@ -49,6 +49,16 @@ SNAPSHOT_COLUMNS = (
     "pr_but_no_po", "po_but_no_wh_stock", "oos_more_than_14_days_no_pr",
 )
 
+SNAPSHOT_SCHEMA = (
+    "country string, as_of date, sku_id string, purchasable_today string, stock_on_hand bigint, "
+    "reserved_stock bigint, sellable_stock bigint, sourcing_status int, incoming_stock bigint, "
+    "last_purchasable_date date, days_since_purchasable int, pr_creation_date date, po_creation_date date, "
+    "l30d_adis double, vol_days_sales double, safety_stock double, internal_lead_time int, "
+    "reorder_point double, coverage double, reorder_recommendation string, prior_recommendation string, "
+    "stock_sync_issue int, oos_14_days_no_pr int, pr_but_no_po int, po_but_no_wh_stock int, "
+    "oos_more_than_14_days_no_pr int"
+)
+
 
 def supply_on(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
     return inp.supply.where(F.col("day").isin(sorted(set(dates)))).select(

@@ -22,12 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession, out: str | None = None) -> str:
-    """The folder for a run's tables: ``out`` if given, else under the checkpoint folder."""
+    """The folder for a run's tables: ``out`` if given, else under the shared checkpoint
+    folder, else under the session's warehouse folder."""
     if out:
         return out
-    base = checkpoint_root(spark)
-    if not base:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
     return os.path.join(base, "stockwise")
 
 

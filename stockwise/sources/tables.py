@@ -121,5 +121,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one source table with its declared schema.
+
+    A table is either one Parquet file ``<name>.parquet`` or a folder ``<name>``
+    whose files may sit in nested folders (as staged stream batches do).
+    """
+    path = table_path(root, name)
+    reader = spark.read.schema(SCHEMAS[name])
+    if not path.endswith(".parquet"):
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.parquet(path)
