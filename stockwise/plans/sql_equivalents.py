@@ -170,3 +170,275 @@ SELECT country, sku_id, l30d_adis, coverage, safety_stock,
             THEN 'no' ELSE 'yes' END AS reorder_recommendation
 FROM decided
 """
+
+SCAN_DAILY_CORE_SQL = f"""
+WITH {_BASE}
+SELECT sku_id, day, country, contract_type, category, shopid, sales, flash_sales, real_sales, be_stock,
+       l30d_forecast
+FROM core_scan
+"""
+
+SCAN_SUPPLY_INFO_SQL = f"""
+WITH {_BASE}
+SELECT * FROM supply_scan
+"""
+
+SCAN_STOCK_MART_SQL = f"""
+SELECT * FROM stock_mart WHERE country IN {_COUNTRIES} AND day >= {_T} - INTERVAL 91 DAY
+"""
+
+SCAN_CATEGORY_MAP_SQL = f"""
+SELECT * FROM category_map WHERE country IN {_COUNTRIES}
+"""
+
+ALIGN_TO_COMMON_DATE_SQL = f"""
+WITH {_BASE}
+SELECT sku_id, day, country, contract_type, category, shopid, sales, flash_sales, real_sales, be_stock,
+       l30d_forecast
+FROM core
+"""
+
+PURCHASABLE_FLAG_SQL = f"""
+WITH {_BASE}
+SELECT country, sku_id, purchasable_today FROM spine
+"""
+
+DEDUPE_SUPPLY_INFO_SQL = f"""
+WITH {_BASE}
+SELECT sku_id, day, country, supplier_id, supplier_name, item_name, model_name, merchandiser,
+       sourcing_status, avg_lead_time, stddev_lead_time
+FROM supply
+"""
+
+PROCUREMENT_LEDGER_SQL = f"""
+WITH {_BASE}
+SELECT * FROM ledger
+"""
+
+LAST_REQUEST_SQL = f"""
+WITH {_BASE},
+cand AS (
+  SELECT country, sku_id, pr_date, pr_id, pr_quantity,
+         row_number() OVER (PARTITION BY country, sku_id
+                            ORDER BY pr_date DESC, pr_id DESC, pr_quantity DESC NULLS LAST) AS rn
+  FROM kept_ledger
+  WHERE pr_status IN (1,3,4) AND pr_date BETWEEN {_D} - INTERVAL 84 DAY AND {_D}
+    AND (po_status IN (1,2,3,5) OR po_date IS NULL)
+)
+SELECT sp.country, sp.sku_id, c.pr_date AS pr_creation_date, c.pr_id AS last_pr_id, c.pr_quantity AS incoming_stock
+FROM spine sp LEFT JOIN cand c ON c.country = sp.country AND c.sku_id = sp.sku_id AND c.rn = 1
+"""
+
+LAST_ORDER_SQL = f"""
+WITH {_BASE},
+cand AS (
+  SELECT country, sku_id, po_date, order_id,
+         row_number() OVER (PARTITION BY country, sku_id ORDER BY po_date DESC, order_id DESC) AS rn
+  FROM kept_ledger
+  WHERE po_status IN (1,2,3,5) AND po_date BETWEEN {_D} - INTERVAL 84 DAY AND {_D}
+)
+SELECT sp.country, sp.sku_id, c.po_date AS po_creation_date, c.order_id AS last_order_id
+FROM spine sp LEFT JOIN cand c ON c.country = sp.country AND c.sku_id = sp.sku_id AND c.rn = 1
+"""
+
+LAST_REJECTED_REQUEST_SQL = f"""
+WITH {_BASE},
+r AS (
+  SELECT country, sku_id, max(pr_date) AS last_rejected_pr_date FROM kept_ledger
+  WHERE pr_status IN (2,5,6) AND pr_date < {_D} GROUP BY country, sku_id
+)
+SELECT sp.country, sp.sku_id, r.last_rejected_pr_date
+FROM spine sp LEFT JOIN r ON r.country = sp.country AND r.sku_id = sp.sku_id
+"""
+
+LAST_INBOUND_DATE_SQL = f"""
+WITH {_BASE},
+r AS (
+  SELECT country, sku_id, max(inbound_time) AS last_inbound_date FROM kept_ledger
+  WHERE pr_status = 4 AND po_status IN (2,3,5) AND pr_date < {_D} AND inbound_quantity <> 0
+    AND sku_id IS NOT NULL AND pr_reason IS NOT NULL AND pr_quantity IS NOT NULL AND pr_date IS NOT NULL
+    AND country IS NOT NULL AND pr_id IS NOT NULL AND sourcing_status IS NOT NULL AND status_text IS NOT NULL
+    AND order_id IS NOT NULL AND po_date IS NOT NULL AND po_quantity IS NOT NULL AND inbound_time IS NOT NULL
+    AND inbound_id IS NOT NULL
+  GROUP BY country, sku_id
+)
+SELECT sp.country, sp.sku_id, r.last_inbound_date
+FROM spine sp LEFT JOIN r ON r.country = sp.country AND r.sku_id = sp.sku_id
+"""
+
+CANCELLED_FLAG_SQL = f"""
+WITH {_BASE},
+r AS (
+  SELECT country, sku_id, bool_or(pr_status IN (2,4,5,6) AND pr_date BETWEEN {_D} - INTERVAL 13 DAY AND {_D}) AS c
+  FROM kept_ledger GROUP BY country, sku_id
+)
+SELECT sp.country, sp.sku_id, CASE WHEN coalesce(r.c, false) THEN 'yes' ELSE 'no' END AS cancelled_pr_po
+FROM spine sp LEFT JOIN r ON r.country = sp.country AND r.sku_id = sp.sku_id
+"""
+
+FULFILLMENT_RATE_SQL = f"""
+WITH {_BASE}
+SELECT country, sku_id, pr_id, order_id,
+       CAST(sum(inbound_quantity) AS DOUBLE) / nullif(CAST(sum(pr_quantity) AS DOUBLE), 0) AS fulfillment_pct
+FROM kept_ledger
+WHERE inbound_quantity IS NOT NULL AND country IS NOT NULL AND sku_id IS NOT NULL AND pr_id IS NOT NULL
+  AND order_id IS NOT NULL
+GROUP BY country, sku_id, pr_id, order_id
+"""
+
+SKU_PURCHASE_TYPE_SQL = f"""
+SELECT country, sku_id, min(purchase_type) AS purchase_type
+FROM supplier_sku
+WHERE country IN {_COUNTRIES} AND CAST(to_timestamp(ctime) AT TIME ZONE 'UTC' AS DATE) <= {_T}
+GROUP BY country, sku_id
+"""
+
+FLASH_RESERVED_STOCK_SQL = f"""
+SELECT country, CAST(itemid AS VARCHAR) || '_' || CAST(modelid AS VARCHAR) AS sku_id,
+       CAST(sum(stock) AS BIGINT) AS reserved_stock
+FROM flash_sale_item
+WHERE country IN {_COUNTRIES} AND CAST(to_timestamp(start_time) AT TIME ZONE 'UTC' AS DATE) > {_T}
+GROUP BY 1, 2
+"""
+
+STOCK_ON_DATE_SQL = f"""
+SELECT DISTINCT country, sku_id, color, stock_on_hand, cogs
+FROM stock_mart WHERE country IN {_COUNTRIES} AND day = {_D}
+"""
+
+SALES_90D_SQL = f"""
+WITH {_BASE}
+SELECT country, sku_id, CAST(coalesce(sum(sales), 0) + coalesce(sum(flash_sales), 0) AS BIGINT) AS total_90d_sales
+FROM core WHERE day BETWEEN {_D} - INTERVAL 89 DAY AND {_D}
+GROUP BY country, sku_id
+"""
+
+COVERAGE_ON_DATE_SQL = f"""
+WITH {_BASE},
+r AS (SELECT country, sku_id, day, max(be_stock) AS b FROM core GROUP BY country, sku_id, day),
+v AS (
+  SELECT c.country, c.sku_id, c.day, any_value(r.b) AS b,
+         max(c.l30d_forecast) FILTER (WHERE c.be_stock = r.b) AS f
+  FROM core c JOIN r ON c.country = r.country AND c.sku_id = r.sku_id AND c.day = r.day
+  GROUP BY c.country, c.sku_id, c.day
+)
+SELECT country, sku_id, day,
+  CASE WHEN b = 0 THEN 0.0
+       WHEN b IS NULL OR f IS NULL THEN NULL
+       WHEN f = 0 THEN CASE WHEN b > 0 THEN 91.0 END
+       ELSE b / f END AS coverage
+FROM v
+"""
+
+STOCK_COLOR_FLAG_SQL = f"""
+WITH {_BASE},
+bad AS (
+  SELECT DISTINCT country, sku_id FROM stock_mart
+  WHERE country IN {_COUNTRIES} AND day >= {_T} - INTERVAL 91 DAY
+    AND day BETWEEN {_D} - INTERVAL 6 DAY AND {_D} AND color IN ('Grey','Black','Red')
+)
+SELECT sp.country, sp.sku_id, CASE WHEN b.sku_id IS NULL THEN 'no' ELSE 'yes' END AS red_black_grey_lst_wk
+FROM spine sp LEFT JOIN bad b ON b.country = sp.country AND b.sku_id = sp.sku_id
+"""
+
+SELLABLE_STOCK_SQL = f"""
+WITH {_BASE},
+soh AS (
+  SELECT country, sku_id, min(stock_on_hand) AS h FROM stock_mart
+  WHERE country IN {_COUNTRIES} AND day = {_D} GROUP BY country, sku_id
+),
+res AS ({FLASH_RESERVED_STOCK_SQL})
+SELECT sp.country, sp.sku_id, coalesce(s.h, 0) AS stock_on_hand, r.reserved_stock,
+       CASE WHEN coalesce(s.h, 0) = 0 THEN 0 ELSE greatest(s.h - coalesce(r.reserved_stock, 0), 0) END
+         AS sellable_stock
+FROM spine sp
+LEFT JOIN soh s ON s.country = sp.country AND s.sku_id = sp.sku_id
+LEFT JOIN res r ON r.country = sp.country AND r.sku_id = sp.sku_id
+"""
+
+LATEST_SNAPSHOT_DATE_SQL = f"""
+SELECT country, max(day) AS latest_day FROM daily_core WHERE country IN {_COUNTRIES} GROUP BY country
+"""
+
+LEDGER_LABELS_SQL = f"""
+WITH {_BASE},
+p AS (
+  SELECT *, CASE WHEN pr_quantity IS NOT NULL AND pr_reason IS NOT NULL AND pr_id IS NOT NULL
+                 THEN CAST(pr_quantity AS VARCHAR) || '_' || pr_reason || '_' || pr_id END AS pivot_value
+  FROM kept_ledger
+)
+SELECT country, sku_id, pr_id, order_id, pivot_value,
+  CASE WHEN pivot_value IS NOT NULL THEN
+    pivot_value || '_' || coalesce(order_id, 'n.a.') || '_' || coalesce(CAST(inbound_quantity AS VARCHAR), 'n.a.')
+    || '_' || coalesce(CAST(po_quantity AS VARCHAR), 'n.a.') || '_' || coalesce(strftime(pr_date, '%Y-%m-%d'), 'n.a.')
+  END AS color_value
+FROM p
+"""
+
+OOS_BEFORE_WINDOW_SQL = f"""
+WITH {_BASE},
+last_day AS (
+  SELECT country, sku_id, max(day) AS d FROM core WHERE day < {_T} - INTERVAL 28 DAY GROUP BY country, sku_id
+),
+flag AS (
+  SELECT c.country, c.sku_id, max(CASE WHEN c.real_sales IS NOT DISTINCT FROM 'x' THEN 1 ELSE 0 END) AS f
+  FROM core c JOIN last_day l ON c.country = l.country AND c.sku_id = l.sku_id AND c.day = l.d
+  GROUP BY c.country, c.sku_id
+)
+SELECT s.country, s.sku_id, CAST(f.f AS INTEGER) AS previous_date_oos
+FROM (SELECT DISTINCT country, sku_id FROM core) s
+LEFT JOIN flag f ON f.country = s.country AND f.sku_id = s.sku_id
+"""
+
+DAYS_SINCE_PURCHASABLE_SQL = f"""
+WITH {_BASE},
+lp AS (
+  SELECT country, sku_id, max(day) AS d FROM core
+  WHERE day <= {_D} AND real_sales IS DISTINCT FROM 'x' GROUP BY country, sku_id
+),
+j AS (
+  SELECT sp.country, sp.sku_id, lp.d AS last_purchasable_date FROM spine sp
+  LEFT JOIN lp ON lp.country = sp.country AND lp.sku_id = sp.sku_id
+),
+e AS (SELECT country, min(last_purchasable_date) AS e FROM j GROUP BY country)
+SELECT j.country, j.sku_id, j.last_purchasable_date,
+       CAST(date_diff('day', coalesce(j.last_purchasable_date, e.e), {_D}) AS INTEGER) AS days_since_purchasable
+FROM j JOIN e ON e.country = j.country
+"""
+
+ORGANIC_SALES_SQL = f"""
+WITH {_BASE},
+st AS (
+  SELECT country, sku_id, count(*) AS n, sum(x) AS s, sum(x * x) AS ss FROM sales
+  WHERE day BETWEEN {_D} - INTERVAL 30 DAY AND {_D} GROUP BY country, sku_id
+),
+v AS (SELECT country, sku_id, max(sales) AS v FROM core WHERE day = {_D} GROUP BY country, sku_id)
+SELECT sp.country, sp.sku_id,
+  CASE WHEN v.v IS NOT NULL AND st.n >= 2 AND st.n * v.v > st.s
+            AND (st.n * v.v - st.s) * (st.n * v.v - st.s) * (st.n - 1) > 4 * st.n * (st.n * st.ss - st.s * st.s)
+       THEN 0 ELSE v.v END AS organic_sales
+FROM spine sp
+LEFT JOIN v ON v.country = sp.country AND v.sku_id = sp.sku_id
+LEFT JOIN st ON st.country = sp.country AND st.sku_id = sp.sku_id
+"""
+
+STOCKOUT_ONSETS_SQL = f"""
+WITH {_BASE},
+r AS (SELECT DISTINCT country, sku_id, day, real_sales FROM core WHERE day >= {_D} - INTERVAL 27 DAY),
+l AS (
+  SELECT *, lag(real_sales) OVER (PARTITION BY country, sku_id ORDER BY day, real_sales NULLS FIRST) AS prev
+  FROM r
+)
+SELECT DISTINCT country, sku_id, day AS onset_day FROM l
+WHERE real_sales = 'x' AND prev IS NOT NULL AND prev <> 'x'
+"""
+
+SUPPLIER_LEAD_TIME_SQL = f"""
+WITH {_BASE},
+r AS (
+  SELECT country, supplier_id, avg_lead_time,
+         row_number() OVER (PARTITION BY country, supplier_id ORDER BY day DESC, sku_id) AS rn
+  FROM supply WHERE supplier_id IS NOT NULL
+)
+SELECT country, supplier_id, avg_lead_time FROM r WHERE rn = 1
+"""
