@@ -35,6 +35,23 @@ def listed_on(core: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     )
 
 
+def listed_from_profile(profile: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """The spine from the per-day profile of ``demand.daily_sales`` (same columns as ``listed_on``).
+
+    Deriving it from the profile lets a plan scan and shuffle the daily rows once.
+    """
+    return profile.where(F.col("day").isin(sorted(set(dates)))).select(
+        "country",
+        "sku_id",
+        F.col("day").alias("as_of"),
+        yes_no(F.col("oos"), "n", "y").alias("purchasable_today"),
+        F.col("day_row.category").alias("category"),
+        F.col("day_row.shopid").alias("shopid"),
+        F.col("day_row.be_stock").alias("be_stock"),
+        F.col("day_row.l30d_forecast").alias("l30d_forecast"),
+    )
+
+
 def days_since_purchasable(frame: DataFrame) -> DataFrame:
     """Adds days_since_purchasable from last_purchasable_date per (country, as_of).
 
@@ -98,5 +115,15 @@ def coverage_on_date(core: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+def coverage_from_profile(profile: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``coverage_on_date`` computed from the per-day profile of ``demand.daily_sales``."""
+    return profile.select(
+        "country",
+        "sku_id",
+        "day",
+        coverage_days(F.col("day_row.be_stock"), F.col("day_row.l30d_forecast"), policy).alias("coverage"),
+    )
+
+
 def purchasable_flag(core: DataFrame, day: dt.date) -> DataFrame:
     return listed_on(core, [day]).select("country", "sku_id", "purchasable_today")

@@ -15,7 +15,9 @@ Plan shape
 
 The spike test is exact for integer sales: a value x is dropped when
 ``n*x > S`` and ``(n*x - S)^2 * (n - 1) > 4n(n*SS - S^2)``, which is
-``x > mean + 2 * sample_sd`` without floating-point error.
+``x > mean + 2 * sample_sd`` without floating-point error. Counts and sums
+are 64-bit integers (fast, code-generated aggregation); only the products of
+the test are widened to 38-digit decimals.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ def _dec(c: Column) -> Column:
     return c.cast(EXACT)
 
 
+def _int(c: Column) -> Column:
+    """Sums of integer sales stay exact in 64 bits; an overflow fails the query loudly."""
+    return c.cast("bigint")
+
+
 def spike_test(x: Column, n: Column, s: Column, ss: Column, sigmas: int = 2) -> Column:
     """True when x is strictly above mean + sigmas * sample_sd of (n, S, SS)."""
     nx_s = _dec(n) * _dec(x) - _dec(s)
@@ -50,23 +57,26 @@ def daily_sales(core: DataFrame) -> DataFrame:
     sales, every repeated row counted), vals (array of (v, c): distinct
     purchasable values and their counts), day_sales (largest sales of the day,
     any row), purchasable (a row of the day is not out of stock), oos (a row of
-    the day is out of stock).
+    the day is out of stock), day_row (the day's row with the largest be_stock:
+    be_stock, l30d_forecast, category, shopid).
     """
     oos = is_out_of_stock("real_sales")
     counted = core.groupBy("country", "sku_id", "day", "sales", oos.alias("_oos")).agg(
-        F.count(F.lit(1)).alias("_c")
+        F.count(F.lit(1)).alias("_c"),
+        F.max(F.struct("be_stock", "l30d_forecast", "category", "shopid")).alias("_row"),
     )
     use = (~F.col("_oos")) & F.col("sales").isNotNull()
     return counted.groupBy("country", "sku_id", "day").agg(
         F.coalesce(F.sum(F.when(use, F.col("_c"))), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.sum(F.when(use, _dec(F.col("sales")) * F.col("_c"))), _dec(F.lit(0))).alias("s1"),
+        F.coalesce(F.sum(F.when(use, _int(F.col("sales")) * F.col("_c"))), _int(F.lit(0))).alias("s1"),
         F.coalesce(
-            F.sum(F.when(use, _dec(F.col("sales")) * _dec(F.col("sales")) * F.col("_c"))), _dec(F.lit(0))
+            F.sum(F.when(use, _int(F.col("sales")) * _int(F.col("sales")) * F.col("_c"))), _int(F.lit(0))
         ).alias("s2"),
         F.collect_list(F.when(use, F.struct(F.col("sales").alias("v"), F.col("_c").alias("c")))).alias("vals"),
         F.max("sales").alias("day_sales"),
         F.max(~F.col("_oos")).alias("purchasable"),
         F.max(F.col("_oos")).alias("oos"),
+        F.max("_row").alias("day_row"),
     )
 
 
@@ -78,7 +88,7 @@ def _frame(days: int):
 def trimmed_mean(vals: Column, n: Column, s: Column, ss: Column, sigmas: int = 2) -> Column:
     """Mean after dropping, once, the values above mean + sigmas * sample_sd."""
     kept = F.filter(vals, lambda e: ~spike_test(e["v"], n, s, ss, sigmas))
-    kept_sum = F.aggregate(kept, _dec(F.lit(0)), lambda acc, e: acc + _dec(e["v"]) * _dec(e["c"]))
+    kept_sum = F.aggregate(kept, _int(F.lit(0)), lambda acc, e: acc + _int(e["v"]) * _int(e["c"]))
     kept_n = F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, e: acc + e["c"])
     return F.when(kept_n > 0, F.try_divide(kept_sum.cast("double"), kept_n.cast("double")))
 
@@ -111,8 +121,8 @@ def sales_windows(profile: DataFrame, probes: DataFrame, policy: Policy = DEFAUL
         "sku_id",
         F.col("as_of").alias("day"),
         F.lit(0).cast("bigint").alias("n"),
-        _dec(F.lit(0)).alias("s1"),
-        _dec(F.lit(0)).alias("s2"),
+        _int(F.lit(0)).alias("s1"),
+        _int(F.lit(0)).alias("s2"),
         empty_vals.alias("vals"),
         F.lit(None).cast("bigint").alias("day_sales"),
         F.lit(False).alias("purchasable"),
@@ -149,34 +159,96 @@ def sales_windows(profile: DataFrame, probes: DataFrame, policy: Policy = DEFAUL
         cols["last_purchasable_date"] = F.max(F.when(F.col("purchasable"), F.col("day"))).over(running)
 
     evaluated = rows.withColumns(cols).where(F.col("_probe"))
-    out = evaluated.select(
-        "country",
-        "sku_id",
-        F.col("day").alias("as_of"),
-        *[F.col(f"_carry.{c}").alias(c) for c in carry],
+    evaluated = evaluated.select(
+        "*", *[F.col(f"_carry.{c}").alias(c) for c in carry]
+    ).withColumnRenamed("day", "as_of")
+    return _features(evaluated, carry, policy, organic, last_purchasable)
+
+
+def sales_at(profile: DataFrame, probes: DataFrame, policy: Policy = DEFAULT_POLICY,
+             organic: bool = False) -> DataFrame:
+    """The same features as ``sales_windows``, for a few as-of dates per SKU.
+
+    Each probe is joined to its SKU's daily rows inside its window (equality
+    on the SKU plus a day range, so a probe meets at most one row per day of
+    the window) and the windows become conditional aggregates of one grouped
+    pass. Cheaper than sliding frames when each SKU has only a handful of
+    as-of dates; ``sales_windows`` is the plan for dense dates. A probe may
+    carry ``_reach``, the days it looks back (default: the volatility window).
+    """
+    carry = [c for c in probes.columns if c not in ("country", "sku_id", "as_of", "_reach")]
+    reach = F.col("_reach") if "_reach" in probes.columns else F.lit(policy.volatility_days - 1)
+    p = probes.select("country", "sku_id", "as_of", *carry, reach.alias("_reach"))
+    prof = profile.select(
+        F.col("country").alias("_pc"), F.col("sku_id").alias("_ps"), "day", "n", "s1", "s2", "vals", "day_sales"
+    )
+    cond = (
+        (p["country"] == prof["_pc"]) & (p["sku_id"] == prof["_ps"])
+        & (prof["day"] <= p["as_of"]) & (prof["day"] >= F.date_sub(p["as_of"], p["_reach"]))
+    )
+    joined = p.join(prof, cond, "left")
+    age = F.datediff(F.col("as_of"), F.col("day"))
+
+    def within(days: int, c: str):
+        return F.when(age < days, F.col(c))
+
+    aggs = [
+        F.coalesce(F.sum(within(policy.demand_days, "n")), F.lit(0)).alias("_n30"),
+        F.coalesce(F.sum(within(policy.demand_days, "s1")), _int(F.lit(0))).alias("_s30"),
+        F.coalesce(F.sum(within(policy.demand_days, "s2")), _int(F.lit(0))).alias("_ss30"),
+        F.flatten(F.collect_list(within(policy.demand_days, "vals"))).alias("_vals30"),
+        F.coalesce(F.sum(within(policy.volatility_days, "n")), F.lit(0)).alias("_n85"),
+        F.coalesce(F.sum(within(policy.volatility_days, "s1")), _int(F.lit(0))).alias("_s85"),
+        F.coalesce(F.sum(within(policy.volatility_days, "s2")), _int(F.lit(0))).alias("_ss85"),
+    ]
+    if organic:
+        aggs += [
+            F.coalesce(F.sum(within(policy.organic_days, "n")), F.lit(0)).alias("_n31"),
+            F.coalesce(F.sum(within(policy.organic_days, "s1")), _int(F.lit(0))).alias("_s31"),
+            F.coalesce(F.sum(within(policy.organic_days, "s2")), _int(F.lit(0))).alias("_ss31"),
+            F.max(within(1, "day_sales")).alias("_v"),
+        ]
+    grouped = joined.groupBy("country", "sku_id", "as_of", *carry).agg(*aggs)
+    return _features(grouped, carry, policy, organic, False)
+
+
+def last_purchasable_dates(profile: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Per (country, sku_id, as_of): the latest purchasable day on or before each date.
+
+    One grouped pass with one conditional maximum per date (a short list).
+    """
+    ds = sorted(set(dates))
+    per = profile.where(F.col("purchasable")).groupBy("country", "sku_id").agg(
+        *[F.max(F.when(F.col("day") <= F.lit(d), F.col("day"))).alias(f"_d{i}") for i, d in enumerate(ds)]
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(d).alias("as_of"), F.col(f"_d{i}").alias("last_purchasable_date")) for i, d in enumerate(ds)
+    ])
+    return per.select("country", "sku_id", F.explode(pairs).alias("_p")).select(
+        "country", "sku_id", "_p.as_of", "_p.last_purchasable_date"
+    )
+
+
+def _features(rows: DataFrame, carry: list[str], policy: Policy, organic: bool,
+              last_purchasable: bool) -> DataFrame:
+    """Final demand columns from the window statistics (_n30 .. _v)."""
+    out = [
+        "country", "sku_id", "as_of", *carry,
         trimmed_mean(F.col("_vals30"), F.col("_n30"), F.col("_s30"), F.col("_ss30"), policy.spike_sigmas).alias(
             "l30d_adis"
         ),
         coefficient_of_variation(F.col("_n85"), F.col("_s85"), F.col("_ss85"), policy.volatility_cap).alias(
             "vol_days_sales"
         ),
-        *(
-            [
-                F.when(
-                    F.col("_v").isNotNull()
-                    & (F.col("_n31") >= 2)
-                    & spike_test(F.col("_v"), F.col("_n31"), F.col("_s31"), F.col("_ss31"), policy.spike_sigmas),
-                    F.lit(0).cast("bigint"),
-                )
-                .otherwise(F.col("_v"))
-                .alias("organic_sales")
-            ]
-            if organic
-            else []
-        ),
-        *(["last_purchasable_date"] if last_purchasable else []),
-    )
-    return out
+    ]
+    if organic:
+        spike = F.col("_v").isNotNull() & (F.col("_n31") >= 2) & spike_test(
+            F.col("_v"), F.col("_n31"), F.col("_s31"), F.col("_ss31"), policy.spike_sigmas
+        )
+        out.append(F.when(spike, F.lit(0).cast("bigint")).otherwise(F.col("_v")).alias("organic_sales"))
+    if last_purchasable:
+        out.append("last_purchasable_date")
+    return rows.select(*out)
 
 
 def window_start(dates: Sequence[dt.date], days: int) -> dt.date:

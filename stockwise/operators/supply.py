@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import strip_control_chars
@@ -13,15 +13,17 @@ SUPPLY_TEXT = ("supplier_name", "item_name", "model_name", "merchandiser")
 def dedupe_supply_info(supply: DataFrame) -> DataFrame:
     """One row per (country, sku_id, day): the most active sourcing status wins.
 
-    The total order ends in every column, so tied rows are identical and the
+    The preference is a total order over every column (nulls last), taken as
+    the minimum of a struct in a grouped aggregation: partial aggregation
+    keeps duplicates from travelling, and tied rows are identical, so the
     result does not depend on row order or partitioning.
     """
-    order = [
-        F.col(c).asc_nulls_last()
-        for c in ("sourcing_status", "supplier_id", "avg_lead_time", "stddev_lead_time", *SUPPLY_TEXT)
-    ]
-    w = Window.partitionBy("country", "sku_id", "day").orderBy(*order)
-    return supply.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    order = ("sourcing_status", "supplier_id", "avg_lead_time", "stddev_lead_time", *SUPPLY_TEXT)
+    key = F.struct(*[x for c in order for x in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c))])
+    best = supply.groupBy("country", "sku_id", "day").agg(F.min(key).alias("_b"))
+    return best.select(*[
+        F.col(f"_b.{c}").alias(c) if c in order else F.col(c) for c in supply.columns
+    ])
 
 
 def supplier_lead_time(supply: DataFrame) -> DataFrame:

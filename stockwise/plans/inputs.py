@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.operators import dims, ledger as ledger_ops, stock, supply as supply_ops
+from stockwise.operators import demand, dims, ledger as ledger_ops, stock, supply as supply_ops
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from stockwise.sources import scans
 from stockwise.sources.tables import SCHEMAS, read_table, table_path
@@ -74,6 +74,11 @@ class RunInputs:
         """Daily rows held back to the last day supplier information reached."""
         return scans.align_to_common_date(self.core_scan, self.supply_scan)
 
+    @cached_property
+    def profile(self) -> DataFrame:
+        """One row per SKU and day with the day's sales statistics (see ``demand.daily_sales``)."""
+        return demand.daily_sales(self.core)
+
     @cached_property
     def supply(self) -> DataFrame:
         """One supplier-information row per SKU and day."""

@@ -32,20 +32,16 @@ def _as_of(run_date: dt.date, as_of: dt.date | None) -> dt.date:
 
 
 def _spine(inp: RunInputs, d: dt.date) -> DataFrame:
-    return availability.listed_on(inp.core, [d])
+    return availability.listed_from_profile(inp.profile, [d])
 
 
 def _demand_at(inp: RunInputs, spine: DataFrame, d: dt.date, organic: bool = False,
                last_purchasable: bool = False) -> DataFrame:
-    """Demand windows at d for the spine's SKUs, reading only the days the windows need."""
-    core = inp.core
-    if not last_purchasable:
-        core = core.where(F.col("day") >= F.lit(demand.window_start([d], inp.policy.volatility_days)))
-    core = core.where(F.col("day") <= F.lit(d))
-    return demand.sales_windows(
-        demand.daily_sales(core), spine.select(*snap.KEY), inp.policy,
-        organic=organic, last_purchasable=last_purchasable,
-    )
+    """Demand features at d for the spine's SKUs, from the shared per-day profile."""
+    feats = demand.sales_at(inp.profile, spine.select(*snap.KEY), inp.policy, organic=organic)
+    if last_purchasable:
+        feats = feats.join(demand.last_purchasable_dates(inp.profile, [d]), snap.KEY, "left")
+    return feats
 
 
 def _facts_at(inp: RunInputs, spine: DataFrame, d: dt.date) -> DataFrame:
@@ -92,7 +88,7 @@ def has_snapshot(spark, root, countries=DEFAULT_COUNTRIES, day: dt.date | None =
 
 def purchasable_flag(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE, as_of=None) -> DataFrame:
     inp = _inputs(spark, root, countries, run_date)
-    return availability.purchasable_flag(inp.core, _as_of(run_date, as_of))
+    return _spine(inp, _as_of(run_date, as_of)).select("country", "sku_id", "purchasable_today")
 
 
 def dedupe_supply_info(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -142,7 +138,7 @@ def stock_on_date(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN
 
 def coverage_on_date(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     inp = _inputs(spark, root, countries, run_date)
-    return availability.coverage_on_date(inp.core, inp.policy)
+    return availability.coverage_from_profile(inp.profile, inp.policy)
 
 
 # Per-SKU features at one as-of date.
@@ -179,7 +175,7 @@ def weekly_demand(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN
     inp = _inputs(spark, root, countries, run_date)
     d = _as_of(run_date, as_of)
     spine = _spine(inp, d)
-    _, weeks = snap.demand_features(inp, spine, weekly=True)
+    _, weeks = snap.demand_features(inp, spine, [d], weekly=True)
     cols = [f"w{k}_adis" for k in range(inp.policy.weeks, 0, -1)]
     return spine.select("country", "sku_id").join(weeks, ["country", "sku_id"], "left").select(
         "country", "sku_id", *cols
@@ -191,7 +187,7 @@ def eight_week_demand(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT
     inp = _inputs(spark, root, countries, run_date)
     d = run_date - dt.timedelta(days={0: 1, 2: 14, 4: 28}[week_offset])
     spine = _spine(inp, d)
-    _, weeks = snap.demand_features(inp, spine, weekly=True)
+    _, weeks = snap.demand_features(inp, spine, [d], weekly=True)
     return spine.select("country", "sku_id").join(weeks, ["country", "sku_id"], "left").select(
         "country", "sku_id", demand.eight_week_demand(F.lit(week_offset), inp.policy).alias("l8w_adis")
     )

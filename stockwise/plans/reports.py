@@ -189,7 +189,9 @@ def earliest_request(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_
 def days_to_stockout(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE, out=None) -> DataFrame:
     inp = _inputs(spark, root, countries, run_date)
     tracked = trk.tracker_skus(inp, w4_snapshot(inp, out))
-    purch_y = availability.purchasable_flag(inp.core, inp.yesterday)
+    purch_y = availability.listed_from_profile(inp.profile, [inp.yesterday]).select(
+        "country", "sku_id", "purchasable_today"
+    )
     return trk.days_to_stockout(inp, tracked, purch_y)
 
 

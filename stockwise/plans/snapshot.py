@@ -80,7 +80,7 @@ def brand_lookup(inp: RunInputs) -> DataFrame:
 
 def enriched_spine(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
     """Every SKU listed on each date with its descriptive and supply attributes."""
-    spine = availability.listed_on(inp.core, dates)
+    spine = availability.listed_from_profile(inp.profile, dates)
     costs = stock.stock_by_day(inp.mart, dates)
     return (
         spine.join(supply_on(inp, dates), KEY, "left")
@@ -91,27 +91,42 @@ def enriched_spine(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
     )
 
 
-def demand_features(inp: RunInputs, spine: DataFrame, weekly: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """Demand windows for the spine rows and, optionally, the weekly readings.
+# Up to this many as-of dates per SKU, probes are joined to their windows
+# (grouped plan); beyond, sliding range windows evaluate every day instead.
+SPARSE_DATES = 16
 
-    Both come out of ONE window pass: the weekly anchors (per country, not per
-    as-of date) are extra probe rows next to the spine's as-of rows.
+
+def demand_features(inp: RunInputs, spine: DataFrame, dates: Sequence[dt.date],
+                    weekly: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """Demand features for the spine rows and, optionally, the weekly readings.
+
+    Both come out of ONE pass over the daily rows: the weekly anchors (per
+    country, not per as-of date) are extra probes next to the spine's rows.
     Returns (per spine row: l30d_adis, vol_days_sales, organic_sales,
     last_purchasable_date; per (country, sku_id): w12_adis .. w1_adis).
     """
     policy = inp.policy
-    probes = spine.select(*KEY, F.lit(None).cast("int").alias("week"))
+    dense = len(set(dates)) > SPARSE_DATES
+    probes = spine.select(*KEY, F.lit(None).cast("int").alias("week"),
+                          F.lit(policy.volatility_days - 1).alias("_reach"))
     if weekly:
-        anchors = demand.weekly_anchors(inp.core, policy)
+        anchors = demand.weekly_anchors(inp.profile, policy)
         skus = spine.select("country", "sku_id").distinct()
         probes = probes.unionByName(
             skus.join(F.broadcast(anchors), "country").select(
-                "country", "sku_id", F.col("anchor").alias("as_of"), "week"
+                "country", "sku_id", F.col("anchor").alias("as_of"), "week",
+                F.lit(policy.demand_days - 1).alias("_reach"),
             )
         )
-    profile = demand.daily_sales(inp.core)
-    evaluated = demand.sales_windows(profile, probes, policy, organic=True, last_purchasable=True)
+    profile = inp.profile
+    if dense:
+        evaluated = demand.sales_windows(profile, probes.drop("_reach"), policy, organic=True,
+                                         last_purchasable=True)
+    else:
+        evaluated = demand.sales_at(profile, probes, policy, organic=True)
     at_dates = evaluated.where(F.col("week").isNull()).drop("week")
+    if not dense:
+        at_dates = at_dates.join(demand.last_purchasable_dates(profile, dates), KEY, "left")
     if not weekly:
         return at_dates, None
     wide = evaluated.where(F.col("week").isNotNull()).groupBy("country", "sku_id").agg(
@@ -127,7 +142,7 @@ def snapshot_rows(inp: RunInputs, dates: Sequence[dt.date], weekly: bool = True)
     """Unrounded snapshot rows of every sourced SKU at each date (all report columns)."""
     policy = inp.policy
     base = enriched_spine(inp, dates)
-    feats, weeks = demand_features(inp, base, weekly)
+    feats, weeks = demand_features(inp, base, dates, weekly)
     facts = ledger_ops.request_facts(inp.ledger, dates, policy)
     colors = stock.stock_color_flag(inp.mart, dates, policy)
     frame = base.join(feats, KEY, "left")

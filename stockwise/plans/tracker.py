@@ -64,12 +64,11 @@ def cohort_requests(inp: RunInputs, w4: DataFrame) -> DataFrame:
     return cohort.join(reqs, ["country", "sku_id"], "left").select(*COHORT_COLUMNS).distinct()
 
 
-def day_rows(core: DataFrame) -> DataFrame:
+def day_rows(profile: DataFrame) -> DataFrame:
     """One row per (country, sku_id, day): the day's row with the largest be_stock."""
-    r = F.max(F.struct("be_stock", "l30d_forecast"))
-    return core.groupBy("country", "sku_id", "day").agg(r.alias("_r")).select(
-        "country", "sku_id", "day", F.col("_r.be_stock").alias("be_stock"),
-        F.col("_r.l30d_forecast").alias("l30d_forecast"),
+    return profile.select(
+        "country", "sku_id", "day", F.col("day_row.be_stock").alias("be_stock"),
+        F.col("day_row.l30d_forecast").alias("l30d_forecast"),
     )
 
 
@@ -78,7 +77,7 @@ def coverage_after_request(inp: RunInputs, cohort: DataFrame) -> DataFrame:
     reqs = cohort.where(F.col("pr_id").isNotNull()).select(
         "country", "sku_id", "pr_id", "pr_date", "pr_quantity"
     ).distinct()
-    rows = day_rows(inp.core).withColumnRenamed("day", "pr_date")
+    rows = day_rows(inp.profile).withColumnRenamed("day", "pr_date")
     out = reqs.join(rows, ["country", "sku_id", "pr_date"], "left")
     return out.select(
         "country", "sku_id", "pr_id", "pr_date", "pr_quantity",
@@ -145,7 +144,7 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
     best = earliest_request(cohort)
     after = coverage_after_request(inp, cohort)
     fill = ledger_ops.fulfillment_rate(inp.ledger)
-    cov_w4 = availability.coverage_on_date(inp.core.where(F.col("day") == F.lit(dates["W4"])), p).select(
+    cov_w4 = availability.coverage_from_profile(inp.profile.where(F.col("day") == F.lit(dates["W4"])), p).select(
         "country", "sku_id", F.col("coverage").alias("coverage_at_rop")
     )
     followed = (
@@ -154,7 +153,7 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
         .join(cov_w4, ["country", "sku_id"], "left")
         .select("country", "sku_id", "coverage_at_rop", *LEG_COLUMNS, "coverage_at_pr", "fulfillment_pct")
     )
-    purch_y = availability.listed_on(inp.core, [dates["Y"]]).select(
+    purch_y = availability.listed_from_profile(inp.profile, [dates["Y"]]).select(
         "country", "sku_id", "purchasable_today", F.col("l30d_forecast").alias("adis_yesterday")
     )
     facts_y = ledger_ops.request_facts(inp.ledger, [dates["Y"]], p).select("country", "sku_id", "cancelled_pr_po")
@@ -188,10 +187,9 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     y = report_dates(inp.run_date)["Y"]
     first = y - dt.timedelta(days=p.history_days - 1)
     keys = skus.select("country", "sku_id").distinct()
-    core = inp.core.join(keys, ["country", "sku_id"], "left_semi")
-    rows = day_rows(core.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(y))))
-    lo = demand.window_start([first], p.volatility_days)
-    profile = demand.daily_sales(core.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(y))))
+    profile = inp.profile.join(keys, ["country", "sku_id"], "left_semi")
+    profile = profile.where(F.col("day") <= F.lit(y))
+    rows = day_rows(profile.where(F.col("day") >= F.lit(first)))
     feats = demand.sales_windows(profile, rows.select("country", "sku_id", F.col("day").alias("as_of")), p)
     sup = inp.supply.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
     ledger = inp.ledger.join(keys, ["country", "sku_id"], "left_semi")
@@ -217,7 +215,7 @@ def matched_triggers(inp: RunInputs, tracker: DataFrame) -> DataFrame:
 
 def trigger_measures(inp: RunInputs, tracker: DataFrame, matches: DataFrame) -> DataFrame:
     """Per matched trigger: lead times, cover at signal and at request, and tracker attributes."""
-    cov = availability.coverage_on_date(inp.core, inp.policy)
+    cov = availability.coverage_from_profile(inp.profile, inp.policy)
     at_rop = cov.select("country", "sku_id", F.col("day").alias("reorder_date"), F.col("coverage").alias("coverage_at_rop"))
     at_pr = cov.select("country", "sku_id", F.col("day").alias("pr_date"), F.col("coverage").alias("coverage_at_pr"))
     attrs = tracker.select("country", "sku_id", "supplier_name", "supplier_id", "cluster", "purchase_type")

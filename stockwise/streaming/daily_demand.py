@@ -49,7 +49,7 @@ def streaming_daily_demand(spark: SparkSession, root: str, countries: Sequence[s
         spine = availability.listed_on(mine, [d]).select("country", "sku_id", "as_of")
         lo = demand.window_start([d], inp.policy.volatility_days)
         rows = mine.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(d)))
-        feats = demand.sales_windows(demand.daily_sales(rows), spine, inp.policy)
+        feats = demand.sales_at(demand.daily_sales(rows), spine, inp.policy)
         current = skus.join(
             feats.withColumn("listed", F.lit(True)).drop("as_of"), ["country", "sku_id"], "left"
         ).select(
