@@ -23,6 +23,8 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
         .option("nullValue", NULL_MARK)
         .option("emptyValue", '""')
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -39,6 +41,8 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
