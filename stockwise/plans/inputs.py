@@ -1,7 +1,13 @@
 """The inputs of one run: every source cut to the run's countries and dates.
 
 ``RunInputs`` reads each table once with its declared schema and exposes the
-prepared frames lazily; nothing is computed until an action runs.
+prepared frames lazily. For plans that read the per-SKU-day sales profile
+and the procurement ledger many times (the 56-day replay and the request
+reports), ``materialized()`` checkpoints both once into the session's shared
+checkpoint folder: later steps read them instead of rescanning and
+reshuffling the sources, and a lost executor recomputes from the checkpoint.
+The profile is hash-partitioned by (country, sku_id), the key of every
+per-SKU step after it.
 """
 
 from __future__ import annotations
@@ -28,14 +34,21 @@ class RunInputs:
         run_date: dt.date = DEFAULT_RUN_DATE,
         policy: Policy = DEFAULT_POLICY,
         allow_missing: bool = False,
+        materialize: bool = False,
     ):
         self.allow_missing = allow_missing
+        self.materialize = materialize
         self.spark = spark
         self.root = root
         self.countries = tuple(countries)
         self.run_date = run_date
         self.policy = policy
 
+    def materialized(self) -> RunInputs:
+        """The same inputs with the profile and ledger checkpointed, for plans that reuse them often."""
+        return RunInputs(self.spark, self.root, self.countries, self.run_date, self.policy,
+                         self.allow_missing, materialize=True)
+
     @property
     def yesterday(self) -> dt.date:
         return self.run_date - dt.timedelta(days=1)
@@ -74,10 +87,16 @@ class RunInputs:
         """Daily rows held back to the last day supplier information reached."""
         return scans.align_to_common_date(self.core_scan, self.supply_scan)
 
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        if self.materialize and self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        return df
+
     @cached_property
     def profile(self) -> DataFrame:
         """One row per SKU and day with the day's sales statistics (see ``demand.daily_sales``)."""
-        return demand.daily_sales(self.core)
+        by_sku = self.core.repartition("country", "sku_id")
+        return self._materialize(demand.daily_sales(by_sku))
 
     @cached_property
     def supply(self) -> DataFrame:
@@ -98,7 +117,7 @@ class RunInputs:
     @cached_property
     def ledger(self) -> DataFrame:
         """Ledger rows without re-inbound requests, which every ledger rule ignores."""
-        return ledger_ops.exclude_reinbound(self.ledger_all, self.policy)
+        return self._materialize(ledger_ops.exclude_reinbound(self.ledger_all, self.policy))
 
     @cached_property
     def item_clusters(self) -> DataFrame:

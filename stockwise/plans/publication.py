@@ -128,7 +128,7 @@ def publish_report_tables(spark: SparkSession, root: str, countries: Sequence[st
     inp = RunInputs(spark, root, countries, run_date)
     series = reports.series(inp, out)
     _, tracker = reports._tracker(inp, out)
-    measures = trk.trigger_measures(inp, tracker, trk.matched_triggers(inp, tracker))
+    measures = reports.persist_measures(inp, tracker, out)
     rop = trk.rop_to_pr_report(measures)
     inbound = trk.inbound_report(inp, measures)
     return publish(inp, out, series, tracker, rop, inbound)
@@ -228,7 +228,7 @@ def daily_report_run(spark: SparkSession, root: str, countries: Sequence[str] =
     tracker = _load(inp, out, "replenishment_tracker", [y]).drop("as_of")
     measures = None
     if not (reuse("rop_to_pr_report") and reuse("inbound_report")):
-        measures = trk.trigger_measures(inp, tracker, trk.matched_triggers(inp, tracker))
+        measures = reports.persist_measures(inp, tracker, out)
     if not reuse("rop_to_pr_report"):
         rop = trk.rop_to_pr_report(measures).withColumn("as_of", F.lit(y))
         reports._persist(inp, rop, "rop_to_pr_report", out)

@@ -139,10 +139,22 @@ def replenishment_tracker(spark: SparkSession, root: str, countries: Sequence[st
     return _tracker(inp, out)[1]
 
 
+def persist_measures(inp: RunInputs, tracker: DataFrame, out: str | None = None) -> DataFrame:
+    """Matched triggers with their lead times and cover, written once and read back.
+
+    Both request reports aggregate these rows several ways; reading them from
+    a table keeps the replay and the as-of match from being recomputed for
+    each branch.
+    """
+    inp = inp.materialized()
+    measures = trk.trigger_measures(inp, tracker, trk.matched_triggers(inp, tracker))
+    stamped = measures.withColumn("as_of", F.lit(inp.yesterday))
+    return _persist(inp, stamped, "trigger_measures", out).drop("as_of")
+
+
 def _measures(inp: RunInputs, out: str | None = None) -> DataFrame:
     _, tracker = _tracker(inp, out)
-    matches = trk.matched_triggers(inp, tracker)
-    return trk.trigger_measures(inp, tracker, matches)
+    return persist_measures(inp, tracker, out)
 
 
 def rop_to_pr_report(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,15 @@ def test_odd_rows_run_through_the_snapshot(spark, data_dir):
         pytest.skip("no odd-row tables next to the scale folders")
     snap = reports.atp_snapshot(spark, odd)
     assert snap.count() == snap.select("country", "sku_id").distinct().count()
+
+
+def test_shop_names_decode_like_utf8_with_replacement(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "item_profile.parquet")).to_pylist()
+    want = sorted((
+        (r["itemid"], r["modelid"], r["country"],
+         None if r["shop_name"] is None else bytes(r["shop_name"]).decode("utf-8", errors="replace"))
+        for r in table if r["is_b2c"] == 1
+    ), key=str)
+    got = sorted(((r.itemid, r.modelid, r.country, r.shop_name)
+                  for r in jobs.scan_item_profile(spark, sf001).collect()), key=str)
+    assert got == want
