@@ -70,6 +70,64 @@ def procurement_ledger(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line
     return joined.select(*LEDGER_COLUMNS)
 
 
+FACT_COLUMNS = (
+    "country", "sku_id", "pr_id", "pr_date", "pr_status", "pr_quantity", "order_id", "po_status", "po_date",
+    "inbound_id", "inbound_time", "inbound_quantity", "complete",
+)
+
+
+def procurement_facts(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line: DataFrame,
+                      receipt: DataFrame, countries: Sequence[str], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The distinct ledger combinations that per-SKU facts can see, without the join's product.
+
+    Every fact except the fill rate is a maximum or an "any", so repeated
+    combinations change nothing. Each table is first reduced to its distinct
+    fact values (with a flag for "the rest of the row is recorded"), then the
+    same left joins as ``procurement_ledger`` run. A request whose lines,
+    order lines and receipts repeat a SKU many times no longer multiplies
+    into one huge key: the reduction happens map-side, before any shuffle of
+    the joined rows. Re-inbound lines are dropped here. ``complete`` is true
+    when some underlying ledger row has every column recorded.
+    """
+    head = pr.where(F.col("country").isin(list(countries))).select(
+        F.col("id").alias("_pr_key"),
+        F.col("request_id").alias("pr_id"),
+        "country",
+        F.col("status").alias("pr_status"),
+        epoch_to_date("ctime").alias("pr_date"),
+        F.col("status_text").isNotNull().alias("_h_ok"),
+    )
+    lines = (
+        pr_line.where(~F.coalesce(F.col("reason") == F.lit(policy.excluded_reason), F.lit(False)))
+        .groupBy(F.col("pr_id").alias("_pr_key"), "sku_id", F.col("quantity").alias("pr_quantity"))
+        .agg(F.max(F.col("reason").isNotNull() & F.col("sourcing_status").isNotNull()).alias("_l_ok"))
+    )
+    orders = po.select(
+        F.col("request_id").alias("pr_id"), "order_id", F.col("status").alias("po_status"),
+        epoch_to_date("ctime").alias("po_date"),
+    ).distinct()
+    order_lines = po_line.groupBy("order_id", "sku_id").agg(
+        F.max(F.col("confirmed_quantity").isNotNull()).alias("_o_ok")
+    )
+    receipts = receipt.select(
+        "order_id", "sku_id", "inbound_id", epoch_to_date("inbound_time").alias("inbound_time"),
+        F.col("quantity").alias("inbound_quantity"),
+    ).distinct()
+    joined = (
+        head.join(lines, "_pr_key", "left")
+        .join(orders, "pr_id", "left")
+        .join(order_lines, ["order_id", "sku_id"], "left")
+        .join(receipts, ["order_id", "sku_id"], "left")
+    )
+    recorded = F.col("_h_ok") & F.col("_l_ok") & F.col("_o_ok")
+    for c in ("sku_id", "pr_quantity", "pr_date", "pr_id", "pr_status", "order_id", "po_status", "po_date",
+              "inbound_time", "inbound_quantity", "inbound_id"):
+        recorded = recorded & F.col(c).isNotNull()
+    return joined.select(
+        *[c for c in FACT_COLUMNS if c != "complete"], F.coalesce(recorded, F.lit(False)).alias("complete")
+    )
+
+
 def exclude_reinbound(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Drop re-inbound requests; a null reason or another spelling stays."""
     return ledger.where(~F.coalesce(F.col("pr_reason") == F.lit(policy.excluded_reason), F.lit(False)))
@@ -111,9 +169,12 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
     request_cand = active & within("pr_date", policy.document_days - 1) & (live | F.col("po_date").isNull())
     order_cand = live & within("po_date", policy.document_days - 1)
     rejected = F.col("pr_status").isin(list(policy.dead_pr)) & (F.col("pr_date") < d)
-    complete = F.lit(True)
-    for c in LEDGER_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
+    if "complete" in ledger.columns:
+        complete = F.col("complete")
+    else:
+        complete = F.lit(True)
+        for c in LEDGER_COLUMNS:
+            complete = complete & F.col(c).isNotNull()
     received = (
         (F.col("pr_status") == policy.approved_pr)
         & F.col("po_status").isin(list(policy.receivable_po))
@@ -193,6 +254,55 @@ def fulfillment_rate(ledger: DataFrame) -> DataFrame:
     )
 
 
+def fulfillment_from_tables(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line: DataFrame,
+                            receipt: DataFrame, countries: Sequence[str],
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``fulfillment_rate`` of the ledger without building the ledger's product.
+
+    For one request header, SKU and order, the ledger holds every combination
+    of the SKU's request lines (L of them, quantities summing to Q), the
+    order's header copies (M), its order lines for the SKU (P, or one row when
+    there are none) and its receipts for the SKU (R rows, quantities summing
+    to S). Over the rows with a received quantity the sums are therefore
+    L*M*P*S received and Q*M*P*R requested, so each table is aggregated on its
+    own keys and only the small per-key counts are joined: a request that
+    repeats a SKU on many lines costs a few counts, not their product.
+    """
+    head = pr.where(F.col("country").isin(list(countries))).select(
+        F.col("id").alias("_pr_key"), F.col("request_id").alias("pr_id"), "country"
+    )
+    lines = (
+        pr_line.where(~F.coalesce(F.col("reason") == F.lit(policy.excluded_reason), F.lit(False)))
+        .groupBy(F.col("pr_id").alias("_pr_key"), "sku_id")
+        .agg(F.count(F.lit(1)).alias("_l"), F.sum("quantity").alias("_q"))
+    )
+    orders = po.groupBy(F.col("request_id").alias("pr_id"), "order_id").agg(F.count(F.lit(1)).alias("_m"))
+    order_lines = po_line.groupBy("order_id", "sku_id").agg(F.count(F.lit(1)).alias("_p"))
+    receipts = receipt.where(F.col("quantity").isNotNull()).groupBy("order_id", "sku_id").agg(
+        F.count(F.lit(1)).alias("_r"), F.sum("quantity").alias("_s")
+    )
+    combos = (
+        head.join(lines, "_pr_key")
+        .join(orders, "pr_id")
+        .join(receipts, ["order_id", "sku_id"])
+        .join(order_lines, ["order_id", "sku_id"], "left")
+        .withColumn("_p", F.coalesce(F.col("_p"), F.lit(1)))
+    )
+    keys = ["country", "sku_id", "pr_id", "order_id"]
+    for k in keys:
+        combos = combos.where(F.col(k).isNotNull())
+    sums = combos.groupBy(*keys).agg(
+        F.sum(F.col("_l") * F.col("_m") * F.col("_p") * F.col("_s")).alias("_got"),
+        F.sum(F.col("_q") * F.col("_m") * F.col("_p") * F.col("_r")).alias("_asked"),
+    )
+    return sums.select(
+        *keys,
+        F.try_divide(
+            F.col("_got").cast("double"), F.when(F.col("_asked") != 0, F.col("_asked")).cast("double")
+        ).alias("fulfillment_pct"),
+    )
+
+
 def ledger_labels(ledger: DataFrame) -> DataFrame:
     """Text labels of each ledger row: quantity_reason_request, then order facts."""
     pivot = F.concat_ws(

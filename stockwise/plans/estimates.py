@@ -143,6 +143,6 @@ def receipt_lead_time_model(spark: SparkSession, root: str, countries: Sequence[
     """Expected receipt days per supplier and SKU, with the supplier's stated lead time beside them."""
     inp = RunInputs(spark, root, countries, run_date)
     supply_y = inp.supply.where(F.col("day") == F.lit(inp.yesterday))
-    receipts = summaries.receipt_days(inp.ledger, supply_y, inp.policy)
+    receipts = summaries.receipt_days(inp.facts_ledger, supply_y, inp.policy)
     stated = supply.supplier_lead_time(inp.supply).withColumnRenamed("avg_lead_time", "stated_lead_time")
     return lead_time_model(receipts).join(stated, ["country", "supplier_id"], "left")

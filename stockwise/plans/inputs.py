@@ -117,7 +117,34 @@ class RunInputs:
     @cached_property
     def ledger(self) -> DataFrame:
         """Ledger rows without re-inbound requests, which every ledger rule ignores."""
-        return self._materialize(ledger_ops.exclude_reinbound(self.ledger_all, self.policy))
+        return ledger_ops.exclude_reinbound(self.ledger_all, self.policy)
+
+    @cached_property
+    def facts_ledger(self) -> DataFrame:
+        """Distinct ledger combinations for the duplicate-insensitive per-SKU facts
+        (everything but the fill rate and the row-level ledger outputs)."""
+        return self._materialize(ledger_ops.procurement_facts(
+            self.raw("purchase_request"),
+            self.raw("purchase_request_sku"),
+            self.raw("purchase_order"),
+            self.raw("purchase_order_sku"),
+            self.raw("inbound_sku"),
+            self.countries,
+            self.policy,
+        ))
+
+    @cached_property
+    def fulfillment(self) -> DataFrame:
+        """Received over requested quantity per SKU, request and order (see ``ledger.fulfillment_rate``)."""
+        return ledger_ops.fulfillment_from_tables(
+            self.raw("purchase_request"),
+            self.raw("purchase_request_sku"),
+            self.raw("purchase_order"),
+            self.raw("purchase_order_sku"),
+            self.raw("inbound_sku"),
+            self.countries,
+            self.policy,
+        )
 
     @cached_property
     def item_clusters(self) -> DataFrame:

@@ -45,7 +45,7 @@ def _demand_at(inp: RunInputs, spine: DataFrame, d: dt.date, organic: bool = Fal
 
 
 def _facts_at(inp: RunInputs, spine: DataFrame, d: dt.date) -> DataFrame:
-    facts = ledger_ops.request_facts(inp.ledger, [d], inp.policy)
+    facts = ledger_ops.request_facts(inp.facts_ledger, [d], inp.policy)
     return ledger_ops.attach_request_facts(spine.select(*snap.KEY), facts)
 
 
@@ -112,7 +112,7 @@ def ledger_labels(spark, root, countries=DEFAULT_COUNTRIES) -> DataFrame:
 
 
 def fulfillment_rate(spark, root, countries=DEFAULT_COUNTRIES) -> DataFrame:
-    return ledger_ops.fulfillment_rate(_inputs(spark, root, countries, DEFAULT_RUN_DATE).ledger)
+    return _inputs(spark, root, countries, DEFAULT_RUN_DATE).fulfillment
 
 
 def item_cluster(spark, root, countries=DEFAULT_COUNTRIES) -> DataFrame:
@@ -315,7 +315,7 @@ def atp_snapshot_frame(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAUL
 
 def _receipts(inp: RunInputs) -> DataFrame:
     supply_y = inp.supply.where(F.col("day") == F.lit(inp.yesterday))
-    return summaries.receipt_days(inp.ledger, supply_y, inp.policy)
+    return summaries.receipt_days(inp.facts_ledger, supply_y, inp.policy)
 
 
 def supplier_lead_time_scorecard(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -228,7 +228,7 @@ def match_trigger_to_request(spark, root, countries=DEFAULT_COUNTRIES, run_date=
     inp = _inputs(spark, root, countries, run_date)
     tracked = trk.tracker_skus(inp, w4_snapshot(inp, out))
     trig = history.reorder_triggers(trk.reorder_history(inp, tracked), "end")
-    return history.match_trigger_to_request(trig, inp.ledger, inp.yesterday, inp.policy)
+    return history.match_trigger_to_request(trig, inp.facts_ledger, inp.yesterday, inp.policy)
 
 
 def open_supply_by_day(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -238,4 +238,4 @@ def open_supply_by_day(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAUL
     days = inp.core.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(y))).select(
         "country", "sku_id", "day"
     ).distinct()
-    return history.open_supply_by_day(days, inp.ledger, first, y, inp.policy)
+    return history.open_supply_by_day(days, inp.facts_ledger, first, y, inp.policy)

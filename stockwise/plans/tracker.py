@@ -56,7 +56,7 @@ def cohort_requests(inp: RunInputs, w4: DataFrame) -> DataFrame:
     def in_range(c: str):
         return (F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(end))
 
-    reqs = inp.ledger.where(
+    reqs = inp.facts_ledger.where(
         F.col("pr_status").isin(list(p.active_pr))
         & in_range("pr_date")
         & (F.col("po_date").isNull() | (in_range("po_date") & F.col("po_status").isin(list(p.live_po))))
@@ -143,7 +143,7 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
     cohort = history.lead_time_legs(cohort_requests(inp, w4))
     best = earliest_request(cohort)
     after = coverage_after_request(inp, cohort)
-    fill = ledger_ops.fulfillment_rate(inp.ledger)
+    fill = inp.fulfillment
     cov_w4 = availability.coverage_from_profile(inp.profile.where(F.col("day") == F.lit(dates["W4"])), p).select(
         "country", "sku_id", F.col("coverage").alias("coverage_at_rop")
     )
@@ -156,7 +156,7 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
     purch_y = availability.listed_from_profile(inp.profile, [dates["Y"]]).select(
         "country", "sku_id", "purchasable_today", F.col("l30d_forecast").alias("adis_yesterday")
     )
-    facts_y = ledger_ops.request_facts(inp.ledger, [dates["Y"]], p).select("country", "sku_id", "cancelled_pr_po")
+    facts_y = ledger_ops.request_facts(inp.facts_ledger, [dates["Y"]], p).select("country", "sku_id", "cancelled_pr_po")
     frame = (
         tracked
         .join(purch_y, ["country", "sku_id"], "left")
@@ -192,7 +192,7 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     rows = day_rows(profile.where(F.col("day") >= F.lit(first)))
     feats = demand.sales_windows(profile, rows.select("country", "sku_id", F.col("day").alias("as_of")), p)
     sup = inp.supply.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
-    ledger = inp.ledger.join(keys, ["country", "sku_id"], "left_semi")
+    ledger = inp.facts_ledger.join(keys, ["country", "sku_id"], "left_semi")
     frame = (
         rows.join(feats.withColumnRenamed("as_of", "day"), ["country", "sku_id", "day"], "left")
         .join(sup, ["country", "sku_id", "day"], "left")
@@ -209,7 +209,7 @@ def matched_triggers(inp: RunInputs, tracker: DataFrame) -> DataFrame:
     y = report_dates(inp.run_date)["Y"]
     hist = reorder_history(inp, tracker)
     trig = history.reorder_triggers(hist, "end")
-    ledger = inp.ledger.join(tracker.select("country", "sku_id"), ["country", "sku_id"], "left_semi")
+    ledger = inp.facts_ledger.join(tracker.select("country", "sku_id"), ["country", "sku_id"], "left_semi")
     return history.match_trigger_to_request(trig, ledger, y, inp.policy)
 
 

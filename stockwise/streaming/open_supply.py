@@ -69,7 +69,7 @@ def streaming_open_supply(spark: SparkSession, root: str, countries: Sequence[st
 
     def handle(spark: SparkSession, staged: str, arrived: dict[str, DataFrame], batch_id: int) -> None:
         inp = RunInputs(spark, staged, countries, run_date, allow_missing=True)
-        ledger = inp.ledger
+        ledger = inp.facts_ledger
         skus = touched_skus(ledger, inp.raw("purchase_request"), arrived)
         facts = ledger_ops.request_facts(ledger.join(skus, ["country", "sku_id"], "left_semi"), [d], inp.policy)
         flags = ledger_ops.attach_request_facts(skus.withColumn("as_of", F.lit(d)), facts)
