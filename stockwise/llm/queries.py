@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwise.llm import decontamination
 from stockwise.llm import quality_rules as rules
 
 
@@ -15,3 +17,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text counts and the verdict of the quality rules for every document."""
     return rules.judge_quality(table(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document are passages of benchmark items, and of how many items."""
+    found = decontamination.hits(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
