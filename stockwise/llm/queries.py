@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination
+from stockwise.llm import decontamination, near_duplicates
 from stockwise.llm import quality_rules as rules
 
 
@@ -26,3 +26,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of nearly equal texts that it belongs to."""
+    return near_duplicates.classes(table(spark, root, "documents"))
