@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, near_duplicates
+from stockwise.llm import decontamination, mixing, near_duplicates, sharding, url_filter
 from stockwise.llm import quality_rules as rules
 
+SHARDS = 8
+WEIGHTS, SHARE = (3, 1, 2), 1.5  # weights of the sources in turn; words of the mix for each word of the corpus
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``root``."""
@@ -31,3 +42,20 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the class of nearly equal texts that it belongs to."""
     return near_duplicates.classes(table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    drawn = mixing.mix(table(spark, root, "documents"), WEIGHTS, SHARE)
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and place of every document, with shards of nearly equal bytes."""
+    placed = sharding.assign_shards(table(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
