@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, mixing, near_duplicates, sharding, url_filter
+from stockwise.llm import decontamination, mixing, near_duplicates, pseudonyms, sharding, url_filter
 from stockwise.llm import quality_rules as rules
 
+KEY_SETTING = "spark.stockwise.pseudonymKey"  # set your own, and keep it secret
 SHARDS = 8
 WEIGHTS, SHARE = (3, 1, 2), 1.5  # weights of the sources in turn; words of the mix for each word of the corpus
 
@@ -59,3 +60,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal values replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(table(spark, root, "documents"), spark.conf.get(KEY_SETTING, "unset"))
