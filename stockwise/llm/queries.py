@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, mixing, near_duplicates, pseudonyms, sharding, url_filter
+from stockwise.llm import decontamination, mixing, near_duplicates, pseudonyms, quality_model, sharding, url_filter
 from stockwise.llm import quality_rules as rules
 
 KEY_SETTING = "spark.stockwise.pseudonymKey"  # set your own, and keep it secret
@@ -26,6 +26,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text counts and the verdict of the quality rules for every document."""
     return rules.judge_quality(table(spark, root, "documents"))
@@ -65,3 +70,10 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal values replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymise(table(spark, root, "documents"), spark.conf.get(KEY_SETTING, "unset"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learned from four fifths of the labelled ones."""
+    labels = table(spark, root, "labels").filter(~held_out(5, 0))
+    scored = quality_model.score_quality(table(spark, root, "documents"), labels)
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
