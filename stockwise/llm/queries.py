@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, mixing, near_duplicates, pseudonyms, quality_model, sharding, url_filter
+from stockwise.llm import decontamination, language_id, mixing, near_duplicates, pseudonyms, quality_model, sharding, url_filter
 from stockwise.llm import quality_rules as rules
 
 KEY_SETTING = "spark.stockwise.pseudonymKey"  # set your own, and keep it secret
@@ -77,3 +77,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = table(spark, root, "labels").filter(~held_out(5, 0))
     scored = quality_model.score_quality(table(spark, root, "documents"), labels)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, root, "documents")
+    found = language_id.identify(docs, docs.filter(~held_out(4, 2)))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
