@@ -121,15 +121,17 @@ def buckets(signature: np.ndarray) -> np.ndarray:
 
 
 def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id``, ``words_hash`` and ``buckets`` of each text that has a word."""
+    """``doc_id``, ``words_hash`` and ``buckets`` of each text; the last two are null if it has no word."""
     ids, hashes, sets, size = [], [], [], 0
 
     def flushed() -> pd.DataFrame:
         return pd.DataFrame({"doc_id": ids, "words_hash": hashes, "buckets": list(buckets(signatures(sets)))})
 
     for batch in batches:
+        wordless = [doc_id for doc_id, text in zip(batch["doc_id"], batch["text"]) if not (text and text.strip())]
+        yield pd.DataFrame({"doc_id": wordless, "words_hash": None, "buckets": None})
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            if words := text.lower().split():
+            if words := (text or b"").lower().split():
                 ids.append(doc_id)
                 hashes.append(hashlib.md5(b" ".join(words), usedforsecurity=False).digest())
                 sets.append(shingles(words))
@@ -173,8 +175,8 @@ def links(pairs: DataFrame, sets: DataFrame, similar: float = SIMILAR) -> DataFr
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, one row a document."""
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    signed = own.filter(F.col("text").isNotNull()).mapInPandas(sign, "doc_id long, words_hash binary, buckets array<long>").checkpoint()
-    texts = signed.groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")).checkpoint()
+    signed = own.mapInPandas(sign, "doc_id long, words_hash binary, buckets array<long>").checkpoint()
+    texts = signed.filter("words_hash IS NOT NULL").groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")).checkpoint()
     alone = texts.select("doc_id", F.col("doc_id").alias("class_id"), F.explode("buckets").alias("bucket"))
     members = crowded(alone).checkpoint()
     known = members.groupBy("doc_id").agg(F.sum("n").alias("known"))
@@ -187,10 +189,23 @@ def classes(docs: DataFrame) -> DataFrame:
     finer = crowded(texts.join(left, "doc_id").select("doc_id", "class_id", F.explode(three).alias("bucket"))).checkpoint()
     drawn = [to_hubs(finer, F.xxhash64("doc_id", "bucket", F.lit(draw))) for draw in range(DRAWS)]
     roots = components(linked.union(links(reduce(DataFrame.union, drawn).distinct(), sets)))
-    return signed.select("doc_id", "words_hash").join(classed(texts, roots).select("words_hash", "class_id"), "words_hash").select("doc_id", "class_id")
+    grouped = classed(texts, roots).select("words_hash", "class_id")
+    return signed.select("doc_id", "words_hash").join(grouped, "words_hash", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def classed(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """``texts`` with the ``class_id`` of each; one without links is a class of its own."""
     roots = roots.select(F.col("node").alias("doc_id"), "root")
     return texts.join(roots, "doc_id", "left").withColumn("class_id", F.coalesce("root", "doc_id")).drop("root")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each class, the one of the smallest ``doc_id``.
+
+    Rows that share both ``doc_id`` and text count as one document. Rows that
+    share a ``doc_id`` but not a text stay if one of them does.
+    """
+    rows = classes(docs).groupBy("doc_id").agg(F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays"), F.count("*").alias("n")).checkpoint()
+    gone = rows.filter("NOT stays").select(F.col("doc_id").alias("gone_id"))
+    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    return kept if rows.filter("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
