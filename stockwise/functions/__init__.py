@@ -1,33 +1 @@
-"""Scalar column builders for the replenishment formulas."""
-
-from stockwise.functions.columns import (
-    coverage_days,
-    days_between,
-    epoch_to_date,
-    is_out_of_stock,
-    item_of_sku,
-    reorder_point,
-    reorder_recommendation,
-    round_half_even,
-    safety_stock,
-    sellable_stock,
-    sku_key,
-    strip_control_chars,
-    yes_no,
-)
-
-__all__ = [
-    "coverage_days",
-    "days_between",
-    "epoch_to_date",
-    "is_out_of_stock",
-    "item_of_sku",
-    "reorder_point",
-    "reorder_recommendation",
-    "round_half_even",
-    "safety_stock",
-    "sellable_stock",
-    "sku_key",
-    "strip_control_chars",
-    "yes_no",
-]
+"""Column builders."""

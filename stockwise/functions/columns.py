@@ -6,6 +6,8 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def epoch_to_date(seconds: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(col(seconds) / F.lit(86400)).cast("int"))
 
 
+def day_end(day: dt.date) -> int:
+    """Epoch seconds at the end of a UTC day, to compare raw epoch columns with in a scan."""
+    return ((day - dt.date(1970, 1, 1)).days + 1) * 86400
+
+
 def is_out_of_stock(real_sales: str | Column = "real_sales") -> Column:
     """Out of stock is exactly the marker 'x'; null and any other text is purchasable."""
     return F.coalesce(col(real_sales) == F.lit("x"), F.lit(False))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.functions.columns import epoch_to_date, item_of_sku, sku_key
+from stockwise.functions.columns import day_end, item_of_sku, sku_key
 from stockwise.policy import report_dates
 
 
@@ -45,14 +45,14 @@ def sku_brand(core: DataFrame, items: DataFrame, countries: Sequence[str], run_d
         .withColumn("itemid", item_of_sku("sku_id"))
         .where(F.col("itemid").isNotNull())
     )
-    profile = items.where(F.col("country").isin(list(countries))).select("itemid", "country", "brand")
+    profile = items.where(F.col("country").isin(list(countries))).select("itemid", "country", "brand").distinct()
     return skus.join(profile, "itemid", "inner").select("country", "sku_id", "brand").distinct()
 
 
 def sku_purchase_type(links: DataFrame, countries: Sequence[str], day: dt.date) -> DataFrame:
     """Alphabetically first purchase type among a SKU's links created by ``day``."""
     return (
-        links.where(F.col("country").isin(list(countries)) & (epoch_to_date("ctime") <= F.lit(day)))
+        links.where(F.col("country").isin(list(countries)) & (F.col("ctime") < day_end(day)))
         .groupBy("country", "sku_id")
         .agg(F.min("purchase_type").alias("purchase_type"))
     )

@@ -121,7 +121,7 @@ def procurement_facts(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line:
     )
     recorded = F.col("_h_ok") & F.col("_l_ok") & F.col("_o_ok")
     for c in ("sku_id", "pr_quantity", "pr_date", "pr_id", "pr_status", "order_id", "po_status", "po_date",
-              "inbound_time", "inbound_quantity", "inbound_id"):
+              "inbound_time", "inbound_id"):
         recorded = recorded & F.col(c).isNotNull()
     return joined.select(
         *[c for c in FACT_COLUMNS if c != "complete"], F.coalesce(recorded, F.lit(False)).alias("complete")
@@ -174,12 +174,13 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
     else:
         complete = F.lit(True)
         for c in LEDGER_COLUMNS:
-            complete = complete & F.col(c).isNotNull()
+            if c != "inbound_quantity":
+                complete = complete & F.col(c).isNotNull()
     received = (
         (F.col("pr_status") == policy.approved_pr)
         & F.col("po_status").isin(list(policy.receivable_po))
         & (F.col("pr_date") < d)
-        & (F.col("inbound_quantity") != 0)
+        & F.coalesce(F.col("inbound_quantity") != 0, F.lit(True))  # an unrecorded quantity is a receipt
         & complete
     )
     cancelled = F.col("pr_status").isin(list(policy.cancelled_pr)) & within("pr_date", policy.cancelled_days - 1)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.functions.columns import epoch_to_date, sellable_stock, sku_key
+from stockwise.functions.columns import day_end, sellable_stock, sku_key
 from stockwise.operators.ledger import as_of_dates
 from stockwise.policy import DEFAULT_POLICY, Policy
 
@@ -34,7 +34,7 @@ def stock_by_day(mart: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 def flash_reserved_stock(flash: DataFrame, countries: Sequence[str], run_date: dt.date) -> DataFrame:
     """Stock reserved by flash sales starting after the run date; end times are ignored."""
     return (
-        flash.where(F.col("country").isin(list(countries)) & (epoch_to_date("start_time") > F.lit(run_date)))
+        flash.where(F.col("country").isin(list(countries)) & (F.col("start_time") >= day_end(run_date)))
         .groupBy("country", sku_key("itemid", "modelid").alias("sku_id"))
         .agg(F.sum("stock").alias("reserved_stock"))
     )

@@ -6,23 +6,22 @@ and the procurement ledger many times (the 56-day replay and the request
 reports), ``materialized()`` checkpoints both once into the session's shared
 checkpoint folder: later steps read them instead of rescanning and
 reshuffling the sources, and a lost executor recomputes from the checkpoint.
-The profile is hash-partitioned by (country, sku_id), the key of every
-per-SKU step after it.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
-import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import demand, dims, ledger as ledger_ops, stock, supply as supply_ops
+from stockwise.plans import storage
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from stockwise.sources import scans
-from stockwise.sources.tables import SCHEMAS, read_table, table_path
+from stockwise.sources.tables import SCHEMAS, read_table, status, table_path
 
 
 class RunInputs:
@@ -35,7 +34,10 @@ class RunInputs:
         policy: Policy = DEFAULT_POLICY,
         allow_missing: bool = False,
         materialize: bool = False,
+        prepared: Mapping[str, DataFrame] | None = None,
     ):
+        """``prepared`` holds frames to use as they are: source tables or properties, by name."""
+        self.prepared = prepared or {}
         self.allow_missing = allow_missing
         self.materialize = materialize
         self.spark = spark
@@ -46,8 +48,11 @@ class RunInputs:
 
     def materialized(self) -> RunInputs:
         """The same inputs with the profile and ledger checkpointed, for plans that reuse them often."""
-        return RunInputs(self.spark, self.root, self.countries, self.run_date, self.policy,
-                         self.allow_missing, materialize=True)
+        twin = copy.copy(self)
+        twin.materialize = True
+        for name in ("profile", "facts_ledger"):
+            twin.__dict__.pop(name, None)
+        return twin
 
     @property
     def yesterday(self) -> dt.date:
@@ -56,29 +61,41 @@ class RunInputs:
     def raw(self, name: str) -> DataFrame:
         """A source table; with ``allow_missing`` an absent table reads as empty
         (streams stage a table only once its first rows arrive)."""
-        if self.allow_missing and not os.path.exists(table_path(self.root, name)):
+        if name in self.prepared:
+            return self.prepared[name]
+        if self.allow_missing and not status(self.spark, table_path(self.spark, self.root, name)):
             return self.spark.createDataFrame([], SCHEMAS[name])
         return read_table(self.spark, self.root, name)
 
     # Scans.
     @cached_property
     def core_scan(self) -> DataFrame:
+        if "core_scan" in self.prepared:
+            return self.prepared["core_scan"]
         return scans.scan_daily_core(self.raw("daily_core"), self.countries, self.run_date, self.policy)
 
     @cached_property
     def supply_scan(self) -> DataFrame:
+        if "supply_scan" in self.prepared:
+            return self.prepared["supply_scan"]
         return scans.scan_supply_info(self.raw("supply_info"), self.countries, self.run_date, self.policy)
 
     @cached_property
     def mart(self) -> DataFrame:
+        if "mart" in self.prepared:
+            return self.prepared["mart"]
         return scans.scan_stock_mart(self.raw("stock_mart"), self.countries, self.run_date, self.policy)
 
     @cached_property
     def category_map(self) -> DataFrame:
+        if "category_map" in self.prepared:
+            return self.prepared["category_map"]
         return scans.scan_category_map(self.raw("category_map"), self.countries)
 
     @cached_property
     def items(self) -> DataFrame:
+        if "items" in self.prepared:
+            return self.prepared["items"]
         return scans.scan_item_profile(self.raw("item_profile"), self.countries)
 
     # Prepared frames.
@@ -88,15 +105,12 @@ class RunInputs:
         return scans.align_to_common_date(self.core_scan, self.supply_scan)
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        if self.materialize and self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        return df
+        return storage.saved(df) if self.materialize else df
 
     @cached_property
     def profile(self) -> DataFrame:
         """One row per SKU and day with the day's sales statistics (see ``demand.daily_sales``)."""
-        by_sku = self.core.repartition("country", "sku_id")
-        return self._materialize(demand.daily_sales(by_sku))
+        return self._materialize(demand.daily_sales(self.core))
 
     @cached_property
     def supply(self) -> DataFrame:
@@ -105,6 +119,8 @@ class RunInputs:
 
     @cached_property
     def ledger_all(self) -> DataFrame:
+        if "ledger_all" in self.prepared:
+            return self.prepared["ledger_all"]
         return ledger_ops.procurement_ledger(
             self.raw("purchase_request"),
             self.raw("purchase_request_sku"),
@@ -152,12 +168,18 @@ class RunInputs:
 
     @cached_property
     def purchase_types(self) -> DataFrame:
+        if "purchase_types" in self.prepared:
+            return self.prepared["purchase_types"]
         return dims.sku_purchase_type(self.raw("supplier_sku"), self.countries, self.run_date)
 
     @cached_property
     def brands(self) -> DataFrame:
+        if "brands" in self.prepared:
+            return self.prepared["brands"]
         return dims.sku_brand(self.raw("daily_core"), self.raw("item_profile"), self.countries, self.run_date)
 
     @cached_property
     def flash_reserved(self) -> DataFrame:
+        if "flash_reserved" in self.prepared:
+            return self.prepared["flash_reserved"]
         return stock.flash_reserved_stock(self.raw("flash_sale_item"), self.countries, self.run_date)

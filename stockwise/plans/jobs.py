@@ -8,13 +8,14 @@ The defaults are the six countries and the run date of the shipped data.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import availability, demand, ledger as ledger_ops, reorder, stock, summaries, supply
-from stockwise.plans import snapshot as snap
+from stockwise.plans import snapshot as snap, storage
 from stockwise.plans.inputs import RunInputs
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy
 from stockwise.sources import scans
@@ -103,8 +104,11 @@ def supplier_lead_time(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAUL
     return supply.supplier_lead_time(_inputs(spark, root, countries, run_date).supply)
 
 
-def procurement_ledger(spark, root, countries=DEFAULT_COUNTRIES) -> DataFrame:
-    return _inputs(spark, root, countries, DEFAULT_RUN_DATE).ledger_all
+def procurement_ledger(spark, root, countries=DEFAULT_COUNTRIES, run_date=DEFAULT_RUN_DATE, out=None) -> DataFrame:
+    """The flat ledger, written as a table by country and read back."""
+    ledger = _inputs(spark, root, countries, run_date).ledger_all
+    path = os.path.join(storage.run_folder(spark, root, out), "procurement_ledger")
+    return storage.replace(ledger, path, countries, [run_date])
 
 
 def ledger_labels(spark, root, countries=DEFAULT_COUNTRIES) -> DataFrame:

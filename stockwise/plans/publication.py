@@ -1,9 +1,9 @@
 """Extraction, publication and the whole resumable daily run.
 
-Every table is written with dynamic partition overwrite, so a rerun (or a
-run restarted after a stop) replaces exactly the partitions it owns and
-leaves other runs and countries untouched. Stage outputs are read back from
-their tables, never recomputed from rounded text.
+A rerun, or a run restarted after a stop, replaces exactly the countries and
+dates it covers and leaves other runs and countries untouched. All stages after
+the extraction read the extracts, so a restart goes on from the same state of
+the sources.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,38 +54,21 @@ def exception_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _published_path(inp: RunInputs, out: str | None, report: str) -> str:
-    return os.path.join(storage.run_folder(inp.spark, inp.root, out), "published", report)
-
-
-def _publish(inp: RunInputs, out: str | None, report: str, df: DataFrame) -> DataFrame:
-    """Write a report partitioned by country and as-of date; return the rows read back."""
-    path = _published_path(inp, out, report)
-    storage.write_partitioned(df, path, ["country", "as_of"])
-    return inp.spark.read.schema(df.schema).parquet(path)
-
-
 def exception_lists(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                     run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """The five action lists of yesterday's snapshot; each list is published as its own table."""
     inp = RunInputs(spark, root, countries, run_date)
     y = inp.yesterday
-    snap_y = reports.snapshot_reports(inp, [y], {}, out)
-    rows = exception_rows(snap_y)
+    rows = exception_rows(reports.snapshot_reports(inp, [y], {}, out))
     for flag in STOCKOUT_FLAGS:
         part = rows.where(F.col("list") == flag).withColumn("as_of", F.lit(y))
-        _publish(inp, out, flag, part)
+        reports.publish_table(inp, out, flag, part, y)
     return rows
 
 
 def _load(inp: RunInputs, out: str | None, name: str, dates: Iterable[dt.date]) -> DataFrame:
-    path = os.path.join(storage.run_folder(inp.spark, inp.root, out), name)
-    df = inp.spark.read.parquet(path)
-    return df.where(
-        (F.col("run_date") == F.lit(inp.run_date))
-        & F.col("country").isin(list(inp.countries))
-        & F.col("as_of").isin(sorted(set(dates)))
-    ).drop("run_date")
+    """A table that an earlier stage of the run has written."""
+    return storage.current(inp.spark, reports.product_path(inp, name, out), inp.countries, dates)
 
 
 REPORTS = (
@@ -95,63 +79,56 @@ REPORTS = (
 def publish(inp: RunInputs, out: str | None, series: DataFrame, tracker: DataFrame, rop: DataFrame,
             inbound: DataFrame) -> DataFrame:
     """Publish the ten report tables of a run and count the rows per report and country."""
-    dates = report_dates(inp.run_date)
-    y = dates["Y"]
-    tables = {
-        "atp_w2": reports.published_snapshot(series.where(F.col("as_of") == F.lit(dates["W2"]))),
-        "atp_y": reports.published_snapshot(series.where(F.col("as_of") == F.lit(y))),
-    }
+    y = inp.yesterday
     lists = exception_rows(series.where(F.col("as_of") == F.lit(y)))
-    for flag in STOCKOUT_FLAGS:
-        tables[flag] = lists.where(F.col("list") == flag).withColumn("as_of", F.lit(y))
-    tables["replenishment_tracker"] = tracker.withColumn("as_of", F.lit(y))
-    tables["rop_to_pr_report"] = rop.withColumn("as_of", F.lit(y))
-    tables["inbound_report"] = inbound.withColumn("as_of", F.lit(y))
-    counted = None
-    for name in REPORTS:
-        back = _publish(inp, out, name, tables[name])
-        as_of = dates["W2"] if name == "atp_w2" else y
-        n = back.where(F.col("as_of") == F.lit(as_of)).where(F.col("country").isin(list(inp.countries)))
-        n = n.groupBy("country").agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name))
-        counted = n if counted is None else counted.unionByName(n)
+    tables = {flag: lists.where(F.col("list") == flag) for flag in STOCKOUT_FLAGS}
+    tables |= {"replenishment_tracker": tracker, "rop_to_pr_report": rop, "inbound_report": inbound}
+    written = reports.publish_snapshots(inp, out, series)
+    for name, table in tables.items():
+        written[name] = reports.publish_table(inp, out, name, table.withColumn("as_of", F.lit(y)), y)
+    return published_rows(inp, written)
+
+
+def published_rows(inp: RunInputs, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per report and country, with 0 for a country without any."""
+    counts = [t.groupBy("country").count().select(F.lit(name).alias("report"), "country", F.col("count").alias("rows"))
+              for name, t in tables.items()]
     grid = inp.spark.createDataFrame([(r, c) for r in REPORTS for c in inp.countries], "report string, country string")
-    out_df = grid.join(counted, ["report", "country"], "left").select(
-        "report", "country",
-        F.when(F.col("report") == "atp_w2", F.lit(dates["W2"])).otherwise(F.lit(y)).alias("as_of"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    as_of = F.when(F.col("report") == "atp_w2", F.lit(report_dates(inp.run_date)["W2"])).otherwise(F.lit(inp.yesterday))
+    return grid.join(reduce(DataFrame.unionByName, counts), ["report", "country"], "left").select(
+        "report", "country", as_of.alias("as_of"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
-    return out_df
 
 
 def publish_report_tables(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                           run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     inp = RunInputs(spark, root, countries, run_date)
     series = reports.series(inp, out)
-    _, tracker = reports._tracker(inp, out)
+    _, tracker = reports._tracker(inp, out, series.where(F.col("as_of") == F.lit(report_dates(run_date)["W4"])))
     measures = reports.persist_measures(inp, tracker, out)
     rop = trk.rop_to_pr_report(measures)
     inbound = trk.inbound_report(inp, measures)
     return publish(inp, out, series, tracker, rop, inbound)
 
 
-EXTRACTS = (
-    "scan_daily_core", "scan_supply_info", "scan_stock_mart", "scan_category_map", "scan_item_profile",
-    "procurement_ledger", "sku_purchase_type", "sku_brand", "flash_reserved_stock",
-)
+# Extract: the run input that it holds.
+EXTRACTS = {
+    "scan_daily_core": "core_scan",
+    "scan_supply_info": "supply_scan",
+    "scan_stock_mart": "mart",
+    "scan_category_map": "category_map",
+    "scan_item_profile": "items",
+    "procurement_ledger": "ledger_all",
+    "sku_purchase_type": "purchase_types",
+    "sku_brand": "brands",
+    "flash_reserved_stock": "flash_reserved",
+}
+# Copied whole, as ledger facts are built from them and they have no country column.
+LEDGER_SOURCES = ("purchase_request", "purchase_request_sku", "purchase_order", "purchase_order_sku", "inbound_sku")
 
 
-def _extract_frames(inp: RunInputs) -> dict[str, DataFrame]:
-    return {
-        "scan_daily_core": inp.core_scan,
-        "scan_supply_info": inp.supply_scan,
-        "scan_stock_mart": inp.mart,
-        "scan_category_map": inp.category_map,
-        "scan_item_profile": inp.items,
-        "procurement_ledger": inp.ledger_all,
-        "sku_purchase_type": inp.purchase_types,
-        "sku_brand": inp.brands,
-        "flash_reserved_stock": inp.flash_reserved,
-    }
+def _extract_path(inp: RunInputs, out: str | None, name: str) -> str:
+    return os.path.join(storage.run_folder(inp.spark, inp.root, out), "extracts", inp.run_date.isoformat(), name)
 
 
 def extract_country_inputs(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
@@ -161,20 +138,30 @@ def extract_country_inputs(spark: SparkSession, root: str, countries: Sequence[s
     Sources are read with declared schemas, so an unreadable date fails the run.
     """
     inp = RunInputs(spark, root, countries, run_date)
-    base = os.path.join(storage.run_folder(spark, root, out), "extracts", run_date.isoformat())
-    counted = None
-    for name, df in _extract_frames(inp).items():
-        path = os.path.join(base, name)
-        storage.write_partitioned(df.where(F.col("country").isNotNull()), path, ["country"])
-        back = spark.read.schema(df.schema).parquet(path).where(F.col("country").isin(list(countries)))
-        n = back.groupBy("country").agg(F.count(F.lit(1)).alias("rows")).withColumn("extract", F.lit(name))
-        counted = n if counted is None else counted.unionByName(n)
+    counts = []
+    for name, frame in EXTRACTS.items():
+        back = storage.replace(getattr(inp, frame), _extract_path(inp, out, name), countries, [run_date])
+        counts.append(back.groupBy("country").count().select(F.lit(name).alias("extract"), "country", F.col("count").alias("rows")))
     grid = spark.createDataFrame([(e, c) for e in EXTRACTS for c in countries], "extract string, country string")
-    return grid.join(counted, ["extract", "country"], "left").select(
-        "extract", "country", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    return grid.join(reduce(DataFrame.unionByName, counts), ["extract", "country"], "left").select(
+        "extract", "country", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
 
 
+def copy_ledger_sources(inp: RunInputs, out: str | None) -> None:
+    """Copy the purchase tables beside the extracts, so that later stages see one state of all sources."""
+    for name in LEDGER_SOURCES:
+        storage.replace(inp.raw(name), _extract_path(inp, out, name), inp.countries, [inp.run_date], [])
+
+
+def extracted_inputs(inp: RunInputs, out: str | None) -> RunInputs:
+    """The run's inputs as they were extracted, whatever has happened to the sources since."""
+    read = lambda name: storage.current(inp.spark, _extract_path(inp, out, name), inp.countries, [inp.run_date], None)
+    whole = lambda name: storage.latest(inp.spark, _extract_path(inp, out, name))
+    prepared = {frame: read(name) for name, frame in EXTRACTS.items()} | {name: whole(name) for name in LEDGER_SOURCES}
+    return RunInputs(inp.spark, inp.root, inp.countries, inp.run_date, inp.policy, prepared=prepared)
+
+
 STAGES = ("extract", "series", "tracker", "rop_to_pr_report", "inbound_report", "publish")
 
 
@@ -213,30 +200,30 @@ def daily_report_run(spark: SparkSession, root: str, countries: Sequence[str] =
     def reuse(stage: str) -> bool:
         return stage in skip and _done(inp, out, stage)
 
+    if reuse("publish"):
+        return published_rows(inp, {
+            name: storage.current(spark, os.path.join(storage.run_folder(spark, root, out), "published", name), countries,
+                                  [dates["W2"] if name == "atp_w2" else y]) for name in REPORTS
+        })
     if not reuse("extract"):
-        extract_country_inputs(spark, root, countries, run_date, out).count()
+        extract_country_inputs(spark, root, countries, run_date, out)
+        copy_ledger_sources(inp, out)
         _mark(inp, out, "extract")
+    inp = extracted_inputs(inp, out)
     if not reuse("series"):
         reports.series(inp, out)
         _mark(inp, out, "series")
-    series = _load(inp, out, "atp_snapshot", dates.values())
+    series = _load(inp, out, "atp_snapshot_series", dates.values())
     if not reuse("tracker"):
-        w4 = series.where(F.col("as_of") == F.lit(dates["W4"]))
-        report = trk.replenishment_tracker(inp, w4).withColumn("as_of", F.lit(y))
-        reports._persist(inp, report, "replenishment_tracker", out)
+        reports._tracker(inp, out, series.where(F.col("as_of") == F.lit(dates["W4"])))
         _mark(inp, out, "tracker")
     tracker = _load(inp, out, "replenishment_tracker", [y]).drop("as_of")
-    measures = None
     if not (reuse("rop_to_pr_report") and reuse("inbound_report")):
         measures = reports.persist_measures(inp, tracker, out)
-    if not reuse("rop_to_pr_report"):
-        rop = trk.rop_to_pr_report(measures).withColumn("as_of", F.lit(y))
-        reports._persist(inp, rop, "rop_to_pr_report", out)
-        _mark(inp, out, "rop_to_pr_report")
-    if not reuse("inbound_report"):
-        inbound = trk.inbound_report(inp, measures).withColumn("as_of", F.lit(y))
-        reports._persist(inp, inbound, "inbound_report", out)
-        _mark(inp, out, "inbound_report")
+        for stage, report in (("rop_to_pr_report", trk.rop_to_pr_report), ("inbound_report", partial(trk.inbound_report, inp))):
+            if not reuse(stage):
+                reports._persist(inp, report(measures).withColumn("as_of", F.lit(y)), stage, out)
+                _mark(inp, out, stage)
     rop = _load(inp, out, "rop_to_pr_report", [y]).drop("as_of")
     inbound = _load(inp, out, "inbound_report", [y]).drop("as_of")
     result = publish(inp, out, series, tracker, rop, inbound)
@@ -259,22 +246,15 @@ def rolling_atp_backfill(spark: SparkSession, root: str, countries: Sequence[str
                          last: dt.date | None = None, out: str | None = None) -> DataFrame:
     """Snapshots for every day of [first, last] in one plan, each linked to the one 14 days earlier.
 
-    Writing replaces only the partitions of the days in the range.
+    Writing replaces only the days in the range.
     """
     inp = RunInputs(spark, root, countries, run_date)
     last = last or inp.yesterday
     first = first or run_date - dt.timedelta(days=inp.policy.history_days)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     previous = {d: d - dt.timedelta(days=14) for d in days if d - dt.timedelta(days=14) >= first}
-    rows = reports.snapshot_reports(inp, days, previous, out, persist=False)
-    path = os.path.join(storage.run_folder(spark, root, out), "atp_backfill")
-    stamped = rows.withColumn("run_date", F.lit(run_date))
-    storage.write_partitioned(stamped, path, reports.PARTITIONS)
-    back = spark.read.schema(stamped.schema).parquet(path).where(
-        (F.col("run_date") == F.lit(run_date)) & F.col("country").isin(list(countries))
-        & (F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last))
-    )
-    return back.select(*SNAPSHOT_COLUMNS)
+    rows = reports.snapshot_reports(inp, days, previous, out, "atp_backfill", every_day=True)
+    return rows.select(*SNAPSHOT_COLUMNS)
 
 
 def stockout_cause_counts(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,

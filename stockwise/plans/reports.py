@@ -21,25 +21,25 @@ from stockwise.plans import snapshot as snap, storage, tracker as trk
 from stockwise.plans.inputs import RunInputs
 from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE, Policy, report_dates
 
-PARTITIONS = ["run_date", "country", "as_of"]
-
-
 def _persist(inp: RunInputs, df: DataFrame, name: str, out: str | None,
              dates: Sequence[dt.date] | None = None) -> DataFrame:
-    """Write ``df`` under the run folder and return the rows read back for this run.
+    """Write ``df`` as this run's table ``name`` and return the rows read back.
 
     ``dates`` are the as-of dates written (default: yesterday).
     """
-    path = os.path.join(storage.run_folder(inp.spark, inp.root, out), name)
-    stamped = df.withColumn("run_date", F.lit(inp.run_date))
-    storage.write_partitioned(stamped, path, PARTITIONS)
-    back = inp.spark.read.schema(stamped.schema).parquet(path)
-    back = back.where(
-        (F.col("run_date") == F.lit(inp.run_date))
-        & F.col("country").isin(list(inp.countries))
-        & F.col("as_of").isin(sorted(set(dates or [inp.yesterday])))
-    )
-    return back.select(*df.columns)
+    return storage.replace(df, product_path(inp, name, out), inp.countries, dates or [inp.yesterday])
+
+
+def product_path(inp: RunInputs, name: str, out: str | None) -> str:
+    """Folder of one of a run's tables."""
+    return os.path.join(storage.run_folder(inp.spark, inp.root, out), name, inp.run_date.isoformat())
+
+
+def publish_table(inp: RunInputs, out: str | None, report: str, df: DataFrame, as_of: dt.date) -> DataFrame:
+    """Publish a report with clean text, by country and as-of date; return the rows read back."""
+    clean = df.withColumns({c: strip_control_chars(c) for c, t in df.dtypes if t == "string" and c != "country"})
+    path = os.path.join(storage.run_folder(inp.spark, inp.root, out), "published", report)
+    return storage.replace(clean, path, inp.countries, [as_of], ["country", "as_of"])
 
 
 def _prior(rows: DataFrame, previous: dict[dt.date, dt.date]) -> DataFrame:
@@ -60,12 +60,23 @@ def _prior(rows: DataFrame, previous: dict[dt.date, dt.date]) -> DataFrame:
 
 
 def snapshot_reports(inp: RunInputs, dates: Sequence[dt.date], previous: dict[dt.date, dt.date],
-                     out: str | None = None, persist: bool = True) -> DataFrame:
-    """Rounded full report rows at each date, linked to the previous snapshot, persisted."""
-    rows = snap.snapshot_rows(inp, dates)
+                     out: str | None = None, name: str | None = "atp_snapshot", every_day: bool = False) -> DataFrame:
+    """Rounded full report rows at each date, linked to the previous snapshot.
+
+    They are persisted as the table ``name``, with the dates' costs beside it, unless that is None.
+    """
+    rows = snap.snapshot_rows(inp, dates, every_day=every_day)
     rows = _prior(rows, previous) if previous else rows
     report = reorder.format_report(rows).select(*snap.REPORT_COLUMNS)
-    return _persist(inp, report, "atp_snapshot", out, dates) if persist else report
+    if name is None:
+        return report
+    _persist(inp, day_costs(inp, dates), f"{name}_costs", out, dates)
+    return _persist(inp, report, name, out, dates)
+
+
+def day_costs(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
+    """Each day's cost per SKU."""
+    return stock.stock_by_day(inp.mart, dates).select("country", "sku_id", "as_of", "cogs")
 
 
 def _inputs(spark, root, countries, run_date, policy=DEFAULT_POLICY) -> RunInputs:
@@ -86,30 +97,38 @@ def snapshot_costs(spark: SparkSession, root: str, countries: Sequence[str] = DE
     """The day's per-SKU cost that accompanies a snapshot."""
     inp = _inputs(spark, root, countries, run_date)
     d = as_of or inp.yesterday
-    return stock.stock_by_day(inp.mart, [d]).select("country", "sku_id", "as_of", "cogs")
+    return day_costs(inp, [d])
 
 
 def series(inp: RunInputs, out: str | None = None) -> DataFrame:
     """Snapshots at W4, W2 and Y, each linked to the previous one; persisted."""
     dates = report_dates(inp.run_date)
     previous = {dates["W2"]: dates["W4"], dates["Y"]: dates["W2"]}
-    return snapshot_reports(inp, [dates["W4"], dates["W2"], dates["Y"]], previous, out)
+    return snapshot_reports(inp, [dates["W4"], dates["W2"], dates["Y"]], previous, out, "atp_snapshot_series")
 
 
 def atp_snapshot_series(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                         run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
+    """The linked snapshots of the three report dates; those of W2 and Y are published."""
     inp = _inputs(spark, root, countries, run_date)
-    return series(inp, out).select(*snap.SNAPSHOT_COLUMNS)
+    rows = series(inp, out)
+    publish_snapshots(inp, out, rows)
+    return rows.select(*snap.SNAPSHOT_COLUMNS)
+
+
+def publish_snapshots(inp: RunInputs, out: str | None, rows: DataFrame) -> dict[str, DataFrame]:
+    """Publish the W2 and Y snapshots of a series."""
+    dates = {"atp_w2": report_dates(inp.run_date)["W2"], "atp_y": inp.yesterday}
+    return {name: publish_table(inp, out, name, published_snapshot(rows.where(F.col("as_of") == F.lit(d))), d)
+            for name, d in dates.items()}
 
 
 def published_snapshot(rows: DataFrame) -> DataFrame:
-    """The published copy of a snapshot: no document ids, backfilled dates, clean text."""
+    """The published copy of a snapshot: no document ids, backfilled dates."""
     earliest = rows.groupBy("country", "as_of").agg(F.min("last_purchasable_date").alias("_e"))
-    out = rows.join(F.broadcast(earliest), ["country", "as_of"], "left").withColumn(
+    return rows.join(F.broadcast(earliest), ["country", "as_of"], "left").withColumn(
         "last_purchasable_date", F.coalesce(F.col("last_purchasable_date"), F.col("_e"))
     ).drop("_e", "last_pr_id", "last_order_id")
-    text = [c for c, t in out.dtypes if t == "string"]
-    return out.withColumns({c: strip_control_chars(c) for c in text})
 
 
 def backfill_purchasable_date(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
@@ -121,13 +140,13 @@ def backfill_purchasable_date(spark: SparkSession, root: str, countries: Sequenc
 
 
 def w4_snapshot(inp: RunInputs, out: str | None = None) -> DataFrame:
-    """The persisted W4 snapshot of this run (computed and written if needed)."""
+    """The snapshot of four weeks before the run, computed and persisted."""
     w4 = report_dates(inp.run_date)["W4"]
-    return snapshot_reports(inp, [w4], {}, out)
+    return snapshot_reports(inp, [w4], {}, out, "atp_snapshot_w4")
 
 
-def _tracker(inp: RunInputs, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    w4 = w4_snapshot(inp, out)
+def _tracker(inp: RunInputs, out: str | None = None, w4: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    w4 = w4_snapshot(inp, out) if w4 is None else w4
     report = trk.replenishment_tracker(inp, w4).withColumn("as_of", F.lit(inp.yesterday))
     persisted = _persist(inp, report, "replenishment_tracker", out).drop("as_of")
     return w4, persisted

@@ -91,26 +91,23 @@ def enriched_spine(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
     )
 
 
-# Up to this many as-of dates per SKU, probes are joined to their windows
-# (grouped plan); beyond, sliding range windows evaluate every day instead.
-SPARSE_DATES = 16
-
-
 def demand_features(inp: RunInputs, spine: DataFrame, dates: Sequence[dt.date],
-                    weekly: bool = True) -> tuple[DataFrame, DataFrame | None]:
+                    weekly: bool = True, every_day: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Demand features for the spine rows and, optionally, the weekly readings.
 
     Both come out of ONE pass over the daily rows: the weekly anchors (per
     country, not per as-of date) are extra probes next to the spine's rows.
     Returns (per spine row: l30d_adis, vol_days_sales, organic_sales,
     last_purchasable_date; per (country, sku_id): w12_adis .. w1_adis).
+
+    A few dates are joined to their windows. With ``every_day``, for long runs of
+    dates, sliding windows pass over all days instead; the results are the same.
     """
     policy = inp.policy
-    dense = len(set(dates)) > SPARSE_DATES
     probes = spine.select(*KEY, F.lit(None).cast("int").alias("week"),
                           F.lit(policy.volatility_days - 1).alias("_reach"))
     if weekly:
-        anchors = demand.weekly_anchors(inp.profile, policy)
+        anchors = demand.weekly_anchors(inp.core, policy)
         skus = spine.select("country", "sku_id").distinct()
         probes = probes.unionByName(
             skus.join(F.broadcast(anchors), "country").select(
@@ -119,13 +116,13 @@ def demand_features(inp: RunInputs, spine: DataFrame, dates: Sequence[dt.date],
             )
         )
     profile = inp.profile
-    if dense:
+    if every_day:
         evaluated = demand.sales_windows(profile, probes.drop("_reach"), policy, organic=True,
                                          last_purchasable=True)
     else:
         evaluated = demand.sales_at(profile, probes, policy, organic=True)
     at_dates = evaluated.where(F.col("week").isNull()).drop("week")
-    if not dense:
+    if not every_day:
         at_dates = at_dates.join(demand.last_purchasable_dates(profile, dates), KEY, "left")
     if not weekly:
         return at_dates, None
@@ -138,11 +135,11 @@ def demand_features(inp: RunInputs, spine: DataFrame, dates: Sequence[dt.date],
     return at_dates, wide
 
 
-def snapshot_rows(inp: RunInputs, dates: Sequence[dt.date], weekly: bool = True) -> DataFrame:
+def snapshot_rows(inp: RunInputs, dates: Sequence[dt.date], weekly: bool = True, every_day: bool = False) -> DataFrame:
     """Unrounded snapshot rows of every sourced SKU at each date (all report columns)."""
     policy = inp.policy
     base = enriched_spine(inp, dates)
-    feats, weeks = demand_features(inp, base, dates, weekly)
+    feats, weeks = demand_features(inp, base, dates, weekly, every_day)
     facts = ledger_ops.request_facts(inp.facts_ledger, dates, policy)
     colors = stock.stock_color_flag(inp.mart, dates, policy)
     frame = base.join(feats, KEY, "left")
@@ -157,12 +154,8 @@ def snapshot_rows(inp: RunInputs, dates: Sequence[dt.date], weekly: bool = True)
     frame = reorder.classify_stockout(frame, policy)
     frame = reorder.document_ages(frame, policy)
     if weeks is not None:
-        offset = F.least(
-            F.greatest(
-                F.round((F.datediff(F.lit(inp.run_date), F.col("as_of")) - 1) / 7).cast("int"), F.lit(0)
-            ),
-            F.lit(policy.weeks - policy.eight_weeks),
-        )
+        # Readings that end after the snapshot's day are left out; old snapshots have fewer than eight.
+        offset = F.greatest(F.ceil((F.datediff(F.lit(inp.run_date), F.col("as_of")) - 1) / 7).cast("int"), F.lit(0))
         frame = frame.join(weeks, ["country", "sku_id"], "left").withColumn(
             "l8w_adis", demand.eight_week_demand(offset, policy)
         )

@@ -255,7 +255,7 @@ LAST_INBOUND_DATE_SQL = f"""
 WITH {_BASE},
 r AS (
   SELECT country, sku_id, max(inbound_time) AS last_inbound_date FROM kept_ledger
-  WHERE pr_status = 4 AND po_status IN (2,3,5) AND pr_date < {_D} AND inbound_quantity <> 0
+  WHERE pr_status = 4 AND po_status IN (2,3,5) AND pr_date < {_D} AND inbound_quantity IS DISTINCT FROM 0
     AND sku_id IS NOT NULL AND pr_reason IS NOT NULL AND pr_quantity IS NOT NULL AND pr_date IS NOT NULL
     AND country IS NOT NULL AND pr_id IS NOT NULL AND sourcing_status IS NOT NULL AND status_text IS NOT NULL
     AND order_id IS NOT NULL AND po_date IS NOT NULL AND po_quantity IS NOT NULL AND inbound_time IS NOT NULL

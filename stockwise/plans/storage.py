@@ -1,35 +1,41 @@
 """Where a run keeps its persisted stages and published tables.
 
 On a cluster the location is the shared folder named by the session's
-``spark.checkpoint.dir``; callers may pass their own instead. Tables are
-written with dynamic partition overwrite, so rewriting one run (or one
-country) replaces only its own partitions.
+``spark.checkpoint.dir``; callers may pass their own instead, as a path or URI.
+
+Each write of a table goes to a new folder, its version, and then records for
+which countries and as-of dates that version is the current one. So a rerun
+replaces exactly the countries and dates it covers, even those that have no
+rows any more, and a DataFrame returned earlier keeps reading its own version.
+Old versions are left in place; remove them when nothing reads them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import os
+import time
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
-    return spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder, the same one in each session."""
+    own = spark.sparkContext.getCheckpointDir()  # a new folder under the one that was set
+    return spark.conf.get("spark.checkpoint.dir", None) or (os.path.dirname(own) if own else None)
 
 
 def output_root(spark: SparkSession, out: str | None = None) -> str:
     """The folder for a run's tables: ``out`` if given, else under the shared checkpoint
     folder, else under the session's warehouse folder."""
-    if out:
-        return out
-    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "stockwise")
+    return out or os.path.join(checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir"), "stockwise")
 
 
 def run_folder(spark: SparkSession, source_root: str, out: str | None = None) -> str:
@@ -47,3 +53,57 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace(df: DataFrame, path: str, countries: Sequence[str], dates: Iterable[dt.date],
+            partition_by: Sequence[str] = ("country",)) -> DataFrame:
+    """Write ``df`` as the current rows of the countries and dates; return them read back."""
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid4().hex}"
+    # Rebalancing gives each partition few files, and splits a large one over several tasks.
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(os.path.join(path, "data", version))
+    covered = [(c, d, version, df.schema.json()) for c in countries for d in sorted(set(dates))]
+    fields = "country string, as_of date, version string, fields string"
+    spark.createDataFrame(covered, fields).coalesce(1).write.mode("append").parquet(
+        os.path.join(path, "versions")
+    )
+    return read_version(spark, path, version, df.schema.json())
+
+
+def read_version(spark: SparkSession, path: str, version: str, fields: str) -> DataFrame:
+    """One version of a table; ``fields`` is its schema, as a version without rows has no file to tell it."""
+    schema = StructType.fromJson(json.loads(fields))
+    return spark.read.schema(schema).parquet(os.path.join(path, "data", version)).select(*schema.fieldNames())
+
+
+def current(spark: SparkSession, path: str, countries: Sequence[str], dates: Iterable[dt.date],
+            date_column: str | None = "as_of") -> DataFrame:
+    """The current rows of the countries and dates. ``date_column`` is None for tables without dates."""
+    asked = spark.read.parquet(os.path.join(path, "versions")).where(
+        F.col("country").isin(list(countries)) & F.col("as_of").isin(sorted(set(dates)))
+    )
+    newest = asked.groupBy("country", "as_of").agg(F.max(F.struct("version", "fields")).alias("v")).select("country", "as_of", "v.*").collect()
+    parts = []
+    for version, fields in sorted({(r["version"], r["fields"]) for r in newest}):
+        mine = [r for r in newest if r["version"] == version]
+        rows = read_version(spark, path, version, fields)
+        keep = F.lit(False)
+        for r in mine:
+            here = F.col("country") == r["country"]
+            keep = keep | (here & (F.col(date_column) == F.lit(r["as_of"])) if date_column else here)
+        parts.append(rows.where(keep))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def latest(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were written last, whatever they cover."""
+    newest = spark.read.parquet(os.path.join(path, "versions")).agg(F.max(F.struct("version", "fields"))).first()[0]
+    return read_version(spark, path, *newest)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read from there; without one, under the warehouse folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(output_root(df.sparkSession))
+    return df.checkpoint()

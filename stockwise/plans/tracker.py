@@ -124,7 +124,7 @@ def days_to_stockout(inp: RunInputs, tracked: DataFrame, purch_y: DataFrame) ->
     frame = tracked.select("country", "sku_id", "reorder_recommendation").join(
         purch_y, ["country", "sku_id"], "left"
     ).join(onsets, ["country", "sku_id"], "left")
-    ok = (F.col("reorder_recommendation") == "yes") & (F.col("purchasable_today") == "n")
+    ok = (F.col("reorder_recommendation") == "yes") & (F.col("purchasable_today") == "n") & F.col("_first").isNotNull()
     return frame.select(
         "country", "sku_id",
         F.when(ok, F.greatest(F.datediff("_first", F.lit(dates["W4"])), F.lit(0))).alias("rop_to_oos"),

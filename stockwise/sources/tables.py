@@ -114,10 +114,17 @@ SCHEMAS: dict[str, T.StructType] = {
 SOURCE_TABLES = tuple(SCHEMAS)
 
 
-def table_path(root: str, name: str) -> str:
+def status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, on any store that Spark reads; None if there is none."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return found[0] if found else None
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a source table under a folder of Parquet tables."""
     plain = os.path.join(root, f"{name}.parquet")
-    return plain if os.path.exists(plain) or "://" in root else os.path.join(root, name)
+    return plain if status(spark, plain) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -126,7 +133,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A table is either one Parquet file ``<name>.parquet`` or a folder ``<name>``
     whose files may sit in nested folders (as staged stream batches do).
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     reader = spark.read.schema(SCHEMAS[name])
     if not path.endswith(".parquet"):
         reader = reader.option("recursiveFileLookup", True)

@@ -1,12 +1,15 @@
 """Worked cases of the decision formulas and windows, on small hand-built rows."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockwise.functions import columns as C
-from stockwise.operators import availability, demand, history, ledger as ledger_ops, reorder
+from stockwise.operators import availability, demand, dims, history, ledger as ledger_ops, reorder
+from stockwise.plans import tracker
+from stockwise.policy import DEFAULT_POLICY
 
 D = dt.date(2026, 5, 31)
 CORE_SCHEMA = (
@@ -273,3 +276,54 @@ def test_eight_week_demand_skips_nulls(spark):
     frame = spark.createDataFrame([tuple(vals.values())], ", ".join(f"{k} double" for k in vals))
     got = frame.select(demand.eight_week_demand(F.lit(0)).alias("x")).first().x
     assert got == pytest.approx((1 + 3 + 5 + 7) / 4)
+
+
+def test_eight_week_demand_of_old_snapshots_uses_earlier_readings_only(spark):
+    frame = spark.createDataFrame([tuple(float(k) for k in range(1, 13))], ", ".join(f"w{k}_adis double" for k in range(1, 13)))
+    mean = lambda offset: frame.select(demand.eight_week_demand(F.lit(offset)).alias("x")).first().x
+    assert mean(4) == pytest.approx(sum(range(5, 13)) / 8)
+    assert mean(10) == pytest.approx((11 + 12) / 2)
+    assert mean(12) is None
+
+
+def test_days_to_stockout_is_null_without_a_stockout(spark):
+    stocked = core_rows(spark, [3] * 40, sku="1_0")
+    emptied = core_rows(spark, [3] * 40, sku="2_0", real=["3"] * 30 + ["x"] * 10)
+    inp = SimpleNamespace(run_date=D + dt.timedelta(days=1), core=stocked.unionByName(emptied), policy=DEFAULT_POLICY)
+    tracked = spark.createDataFrame([("MY", "1_0", "yes"), ("MY", "2_0", "yes")], "country string, sku_id string, reorder_recommendation string")
+    empty = tracked.select("country", "sku_id", F.lit("n").alias("purchasable_today"))
+    got = {r.sku_id: r.rop_to_oos for r in tracker.days_to_stockout(inp, tracked, empty).collect()}
+    assert got == {"1_0": None, "2_0": 18}  # out of stock from 22 May, 18 days after 4 May
+
+
+def test_a_receipt_without_a_quantity_counts_but_an_empty_one_does_not(spark):
+    day = D - dt.timedelta(days=9)
+    row = lambda sku, received: ledger_row(sku, day, pr_status=4, po_date=day, po_status=3, inbound=D, order_id="O", received=received, inbound_id="I")
+    got = facts(spark, [row("unrecorded", None), row("empty", 0), row("full", 5)])
+    assert {k: v.last_inbound_date for k, v in got.items()} == {"unrecorded": D, "empty": None, "full": D}
+
+
+def test_brands_come_from_every_model_of_an_item(spark):
+    items = spark.createDataFrame([(1, "MY", "Acme"), (1, "MY", "Acme"), (1, "MY", None), (2, "MY", "Other"), (1, "SG", "Far")],
+                                  "itemid long, country string, brand string")
+    got = dims.sku_brand(core_rows(spark, [1], sku="1_7"), items, ["MY"], D + dt.timedelta(days=1)).collect()
+    assert sorted(map(tuple, got), key=str) == [("MY", "1_7", "Acme"), ("MY", "1_7", None)]
+
+
+def test_purchase_type_ignores_links_made_after_the_day(spark):
+    noon = int(dt.datetime(2026, 5, 31, 12, tzinfo=dt.timezone.utc).timestamp())
+    links = spark.createDataFrame([("1_0", "MY", "Outright", noon), ("1_0", "MY", "Consignment", noon + 43200)],
+                                  "sku_id string, country string, purchase_type string, ctime long")
+    assert [r.purchase_type for r in dims.sku_purchase_type(links, ["MY"], D).collect()] == ["Outright"]
+
+
+def test_clusters_keep_items_of_unmapped_categories(spark):
+    items = spark.createDataFrame([(1, 0, "MY", "s", 2.0, 9), (2, 0, "MY", "s", 2.0, 8)],
+                                  "itemid long, modelid long, country string, shop_name string, item_price double, main_cat long")
+    cats = spark.createDataFrame([(9, "MY", "Home"), (8, "TH", "Toys")], "catid long, country string, cluster string")
+    assert {r.sku_id: r.cluster for r in dims.item_cluster(items, cats).collect()} == {"1_0": "Home", "2_0": None}
+
+
+def test_sales_total_counts_flash_sales_and_stops_after_90_days(spark):
+    core = core_rows(spark, [100] + [1] * 90).withColumn("flash_sales", F.lit(1))
+    assert demand.sales_90d(core, D).first().total_90d_sales == 180

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockwise.operators import ledger as ledger_ops
-from stockwise.plans import jobs, publication
+from stockwise.plans import jobs, publication, reports, storage
 from stockwise.plans.inputs import RunInputs
 from stockwise.sources.csv import read_csv_extract, write_csv_extract
 from stockwise.sources.tables import SCHEMAS
@@ -43,41 +45,82 @@ def test_csv_extract_query_round_trips_whole_table(spark, sf001):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
-def _table_rows(spark, folder):
-    """Rows of each published table (a table with no rows has no data files)."""
-    out = {}
-    for t in sorted(os.listdir(folder)):
-        files = [f for _, _, fs in os.walk(os.path.join(folder, t)) for f in fs if f.endswith(".parquet")]
-        out[t] = spark.read.parquet(os.path.join(folder, t)).count() if files else 0
-    return out
+Y, W2, RUN = dt.date(2026, 5, 31), dt.date(2026, 5, 18), dt.date(2026, 6, 1)
+COUNTRIES = ("MY", "TH", "TW", "ID", "VN", "PH")
 
 
-def test_publication_is_idempotent(spark, sf0001, scratch):
+def _published(spark, root, out, name):
+    path = os.path.join(storage.run_folder(spark, root, out), "published", name)
+    return storage.current(spark, path, COUNTRIES, [W2 if name == "atp_w2" else Y])
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_publication_is_idempotent_and_clean(spark, sf0001, scratch):
     first = publication.publish_report_tables(spark, sf0001, out=scratch).collect()
-    tables = os.path.join(scratch, os.listdir(scratch)[0], "published")
-    before = _table_rows(spark, tables)
+    before = {name: _rows(_published(spark, sf0001, scratch, name)) for name in publication.REPORTS}
     again = publication.publish_report_tables(spark, sf0001, out=scratch).collect()
-    after = _table_rows(spark, tables)
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    assert before == after
     assert len(first) == 10 * 6
+    for name in publication.REPORTS:
+        rows = _published(spark, sf0001, scratch, name)
+        assert _rows(rows) == before[name]
+        assert len(before[name]) == sum(r.rows for r in first if r.report == name)
+        for column, kind in rows.dtypes:
+            if kind == "string":
+                assert rows.where(F.col(column).rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]")).isEmpty(), (name, column)
+
+
+def test_a_country_without_rows_replaces_its_old_ones(spark, scratch):
+    days = [Y]
+    both = spark.createDataFrame([("MY", Y, 1), ("TH", Y, 2)], "country string, as_of date, n int")
+    first = storage.replace(both, scratch, ["MY", "TH"], days)
+    storage.replace(both.where("country = 'TH'").limit(0), scratch, ["MY"], days)
+    assert [r.country for r in storage.current(spark, scratch, ["MY", "TH"], days).collect()] == ["TH"]
+    assert first.count() == 2  # an earlier result still reads its own version
+
+
+def test_a_single_snapshot_leaves_the_linked_series_intact(spark, sf0001, scratch):
+    series = reports.atp_snapshot_series(spark, sf0001, out=scratch)
+    before = _rows(series)
+    reports.atp_snapshot(spark, sf0001, out=scratch)
+    assert _rows(series) == before
+    assert series.where("prior_recommendation IS NOT NULL").count() > 0
+    assert _published(spark, sf0001, scratch, "atp_w2").count() == series.where(F.col("as_of") == F.lit(W2)).count()
 
 
 def test_extract_rerun_leaves_other_countries(spark, sf0001, scratch):
     publication.extract_country_inputs(spark, sf0001, out=scratch).collect()
     counts = publication.extract_country_inputs(spark, sf0001, countries=["MY"], out=scratch)
     assert {r.country for r in counts.collect()} == {"MY"}
-    base = os.path.join(scratch, os.listdir(scratch)[0], "extracts", "2026-06-01", "scan_daily_core")
-    got = spark.read.parquet(base).groupBy("country").count().count()
-    assert got == 6
+    path = os.path.join(storage.run_folder(spark, sf0001, scratch), "extracts", "2026-06-01", "scan_daily_core")
+    assert storage.current(spark, path, COUNTRIES, [RUN], None).select("country").distinct().count() == 6
 
 
-def test_daily_run_resumes_with_the_same_result(spark, sf0001, scratch):
-    full = publication.daily_report_run(spark, sf0001, out=scratch).collect()
-    resumed = publication.daily_report_run(
-        spark, sf0001, out=scratch, skip=("extract", "series", "tracker", "rop_to_pr_report", "inbound_report")
-    ).collect()
+def test_a_stopped_run_goes_on_from_the_extracted_sources(spark, sf0001, scratch, monkeypatch):
+    src = os.path.join(scratch, "src")
+    shutil.copytree(sf0001, src, copy_function=shutil.copyfile)
+    full = publication.daily_report_run(spark, src, out=os.path.join(scratch, "full")).collect()
+
+    out = os.path.join(scratch, "stopped")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publication.reports, "persist_measures", stop)
+        with pytest.raises(RuntimeError):
+            publication.daily_report_run(spark, src, out=out)
+    # The sources change before the run goes on.
+    stock = pq.read_table(os.path.join(src, "stock_mart.parquet"))
+    pq.write_table(stock.slice(0, 0), os.path.join(src, "stock_mart.parquet"))
+    resumed = publication.daily_report_run(spark, src, out=out, skip=publication.STAGES).collect()
     assert sorted(map(tuple, full)) == sorted(map(tuple, resumed))
+    # Nothing is left to do: the published tables are only counted.
+    again = publication.daily_report_run(spark, src, out=out, skip=publication.STAGES).collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, again))
 
 
 def _split_table(src_root, dst_root, name, parts, reverse=False):
@@ -103,6 +146,9 @@ def test_streamed_demand_equals_batch_with_late_rows(spark, sf0001, scratch):
     # A restart finds nothing new and keeps the same answer.
     again = daily_demand.streaming_daily_demand(spark, src, out=os.path.join(scratch, "out"))
     assert again.exceptAll(want).count() == 0
+    # Paths may be URIs.
+    by_uri = daily_demand.streaming_daily_demand(spark, f"file://{src}", out=f"file://{scratch}/uri")
+    assert by_uri.exceptAll(want).count() == 0 and want.exceptAll(by_uri).count() == 0
 
 
 def test_streamed_flags_equal_batch_with_out_of_order_tables(spark, sf0001, scratch):
