@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for links ``a``, ``b``.
@@ -14,16 +16,16 @@ def components(links: DataFrame) -> DataFrame:
     vanish, so rounds grow with the logarithm of the longest chain. A node with
     very many links is only ever aggregated or joined, never gathered.
     """
-    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node")).checkpoint()
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(saved)
+    roots = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node")).transform(saved)
     while not links.isEmpty():
         hooks = links.groupBy("a").agg(F.min("b").alias("b"))
         # A hook may itself have hooked further down: follow it once.
         further = hooks.select(F.col("a").alias("b"), F.col("b").alias("c"))
-        hooks = hooks.join(further, "b", "left").select("a", F.coalesce("c", "b").alias("to")).checkpoint()
-        roots = moved(roots, hooks, "root").checkpoint()
+        hooks = hooks.join(further, "b", "left").select("a", F.coalesce("c", "b").alias("to")).transform(saved)
+        roots = moved(roots, hooks, "root").transform(saved)
         links = moved(moved(links, hooks, "a"), hooks, "b").filter("a <> b")
-        links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(saved)
     return roots
 
 

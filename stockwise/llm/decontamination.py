@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
 from stockwise.llm.text import ascii_lower, let
 
 RUN = 13
@@ -71,7 +72,7 @@ def benchmark_runs(benchmark: DataFrame) -> DataFrame:
 
 def hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``, one row a document."""
-    known = benchmark_runs(benchmark).checkpoint()
+    known = benchmark_runs(benchmark).transform(saved)
     sizes = {r["length"]: r["count"] for r in known.groupBy("length").count().collect()}
     if sum(sizes.values()) <= IN_MEMORY:
         known = F.broadcast(known)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -29,11 +30,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
+
 IN_MEMORY = 2_000_000  # most words that a task holds
 ALONE, ENDINGS = 16, 48  # classes of one frequent word, and classes by ending
 CLASSES = ALONE + ENDINGS
 ROWS = 1 << 13  # weight rows that contexts are hashed into; one more holds the bias
-BATCH, RATE = 4096, 0.5
+BATCH = 4096  # tokens scored together
+STEP, RATE = 1024, 0.5  # tokens of a gradient step, and its rate at first
 COUNTED = 300_000  # distinct words counted together before they are passed on
 END = b""  # no word is empty
 
@@ -72,7 +76,7 @@ class Vocabulary:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
         """Ids of the words, and those that are rare."""
-        ids = np.fromiter((self.ids.get(w, -1) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
         rare = [words[i] for i in np.flatnonzero(ids < 0)]
         ids[ids < 0] = [len(self.ids) + ending(w) for w in rare]
         return ids, rare
@@ -99,7 +103,9 @@ def step(weights: np.ndarray, used: np.ndarray, squares: np.ndarray, rows: np.nd
     wrong[np.arange(len(classes)), classes] -= 1
     for part in rows:
         order = np.argsort(part, kind="stable")
-        row, first, n = np.unique(part[order], return_index=True, return_counts=True)
+        sorted_part = part[order]
+        first = np.flatnonzero(np.diff(sorted_part, prepend=-1))
+        row, n = sorted_part[first], np.diff(first, append=len(part))
         slope = np.add.reduceat(wrong[order], first, axis=0)
         squares[row] += (slope**2).mean(axis=1)
         used[row] += n
@@ -138,26 +144,29 @@ def packed(weights: np.ndarray, used: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"weights": [weights.astype(np.float16).tobytes()], "used": [used.astype(np.float32).tobytes()]})
 
 
-def train(texts: DataFrame, vocabulary) -> np.ndarray:
-    """Weights learned from all ``texts``; ``vocabulary`` is a broadcast variable."""
+def train(texts: DataFrame, vocabulary, bias: np.ndarray) -> np.ndarray:
+    """Weights learned from all ``texts``, starting with a bias alone; ``vocabulary`` is a broadcast variable."""
 
     def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = vocabulary.value
         weights, used, squares = np.zeros((ROWS + 1, CLASSES), np.float32), np.zeros(ROWS + 1), np.zeros(ROWS + 1, np.float32)
+        weights[ROWS] = bias
         encoded = ((v.encode(tokens(t))[0],) for b in batches for t in b["text"])
         for group in batched(encoded, 16 * BATCH):
             rows, classes = v.examples([ids for ids, in group])
-            for at in range(0, len(classes), BATCH):
-                step(weights, used, squares, rows[:, at : at + BATCH], classes[at : at + BATCH])
+            for at in range(0, len(classes), STEP):
+                step(weights, used, squares, rows[:, at : at + STEP], classes[at : at + STEP])
         if used.any():
             yield packed(weights, used)
 
     fields = "weights binary, used binary"
-    parts = texts.mapInPandas(learned, fields).checkpoint()
+    parts = texts.mapInPandas(learned, fields).transform(saved)
     n = parts.count()
     while n > 8:  # a few at a time, so that no task and no driver holds them all
         n = -(-n // 8)
-        parts = parts.repartition(n).mapInPandas(averaged, fields).checkpoint()
+        parts = parts.repartition(n).mapInPandas(averaged, fields).transform(saved)
+    if not n:
+        return np.vstack([np.zeros((ROWS, CLASSES)), bias]).astype(np.float32)
     rows = parts.toPandas()
     mean = next(averaged(iter([rows])))
     return np.frombuffer(mean["weights"][0], np.float16).reshape(ROWS + 1, CLASSES).astype(np.float32)
@@ -171,7 +180,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     texts = docs.filter(learn_from).select(F.col("text").cast("binary").alias("text"))
-    counts = texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    counts = texts.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).transform(saved)
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     frequent = counts.filter(F.col("n") >= max(1, sums["n"] / IN_MEMORY)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     own = Vocabulary([bytes(w) for w in frequent["word"]], list(frequent["n"]))
@@ -189,7 +198,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     room = np.ones(CLASSES)  # tokens and distinct words of each class, and one for a new word
     for r in in_class:
         room[r["class"]] += r["size"]
-    weights = context.broadcast(train(texts, vocabulary))
+    weights = context.broadcast(train(texts, vocabulary, np.log(room / room.sum())))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, w, log_room = vocabulary.value, weights.value, np.log10(room)
@@ -211,7 +220,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     fields = f"row long, doc_id {kind}, n_tokens long, counted double, by_class double, rare array<binary>"
-    most = rows.mapInPandas(scored, fields).checkpoint()
+    most = rows.mapInPandas(scored, fields).transform(saved)
     rare = most.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"), F.count("*").alias("n_rare_known"))
     whole = most.join(rare, "row", "left").withColumn("counted", F.col("counted") + F.coalesce("rare_counted", F.lit(0.0)))

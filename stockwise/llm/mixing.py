@@ -24,6 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
 from stockwise.llm.text import let, words
 
 REPEATS = 2
@@ -65,7 +66,7 @@ def targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], sha
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, one row a document."""
     spark = docs.sparkSession
-    keyed = drawn_keys(docs).checkpoint()
+    keyed = drawn_keys(docs).transform(saved)
     sums = keyed.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = [(r["source"], r["size"]) for r in sums]
     keyed = keyed.withColumn("bin", (F.col("key") * math.isqrt(sum(r["n"] for r in sums))).cast("int"))
@@ -82,7 +83,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     bins = planned.groupBy("name", "budget", "bin").agg(F.sum("size").alias("size"))
     last = bins.withColumn("upto", F.sum("size").over(by_bin)).filter("upto > budget").groupBy("name").agg(
         F.min_by(F.struct("bin", (F.col("budget") - F.col("upto") + F.col("size")).alias("left")), "bin").alias("last"))
-    last = last.select(F.col("name").alias("of"), F.col("last.bin").alias("last_bin"), "last.left").checkpoint()
+    last = last.select(F.col("name").alias("of"), F.col("last.bin").alias("last_bin"), "last.left").transform(saved)
     ends = planned.join(F.broadcast(last), F.col("name").eqNullSafe(F.col("of")), "left")
 
     in_order = Window.partitionBy("name").orderBy("key", "doc_id")
@@ -90,7 +91,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     cut = edge.groupBy("name", "left").agg(
         F.max(F.when(F.col("upto") <= F.col("left"), F.struct("key", "doc_id"))).alias("cut"),
         F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("used"))
-    cut = cut.select(F.col("name").alias("of"), "cut", (F.col("left") - F.coalesce("used", F.lit(0))).alias("gap")).checkpoint()
+    cut = cut.select(F.col("name").alias("of"), "cut", (F.col("left") - F.coalesce("used", F.lit(0))).alias("gap")).transform(saved)
 
     taken = F.col("last_bin").isNull() & (F.col("budget") > 0) | (F.col("bin") < F.col("last_bin"))
     taken = taken | ((F.col("bin") == F.col("last_bin")) & (F.struct("key", "doc_id") <= F.col("cut")))
@@ -98,7 +99,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     chosen = chosen.withColumn("taken", F.coalesce(taken, F.lit(False)))
     off = F.abs(F.col("size") - F.col("gap"))
     best = chosen.filter(~F.col("taken") & (off < F.col("gap"))).groupBy("name").agg(F.min(F.struct(off.alias("off"), "key", "doc_id")).alias("best"))
-    best = best.select(F.col("name").alias("of"), "best").checkpoint()
+    best = best.select(F.col("name").alias("of"), "best").transform(saved)
     filled = chosen.join(F.broadcast(best), F.col("name").eqNullSafe(F.col("of")), "left")
     fills = F.coalesce((F.col("best.key") == F.col("key")) & F.col("best.doc_id").eqNullSafe(F.col("doc_id")), F.lit(False))
     return filled.select("doc_id", "source", "size", "source_size", "target", (F.col("epochs") + (F.col("taken") | fills).cast("int")).alias("copies"))

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.components import components
+from stockwise.llm.storage import saved
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -169,24 +170,24 @@ def links(pairs: DataFrame, sets: DataFrame, similar: float = SIMILAR) -> DataFr
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     alike = both >= similar * (F.size("of_a") + F.size("of_b") - both)
-    return pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b").checkpoint()
+    return pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b").transform(saved)
 
 
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, one row a document."""
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    signed = own.mapInPandas(sign, "doc_id long, words_hash binary, buckets array<long>").checkpoint()
-    texts = signed.filter("words_hash IS NOT NULL").groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")).checkpoint()
+    signed = own.mapInPandas(sign, "doc_id long, words_hash binary, buckets array<long>").transform(saved)
+    texts = signed.filter("words_hash IS NOT NULL").groupBy("words_hash").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")).transform(saved)
     alone = texts.select("doc_id", F.col("doc_id").alias("class_id"), F.explode("buckets").alias("bucket"))
-    members = crowded(alone).checkpoint()
+    members = crowded(alone).transform(saved)
     known = members.groupBy("doc_id").agg(F.sum("n").alias("known"))
     asked = own.join(known.select("doc_id"), "doc_id", "left_semi")
-    sets = asked.mapInPandas(shingled, "doc_id long, shingles array<long>").checkpoint()
+    sets = asked.mapInPandas(shingled, "doc_id long, shingles array<long>").transform(saved)
 
     linked = links(to_hubs(members.join(known, "doc_id"), F.col("known")), sets)
     left = crowded(classed(members.select("doc_id", "bucket"), components(linked))).select("doc_id", "class_id").distinct()
     three = F.array(*[F.xxhash64(*[F.col("buckets")[i] for i in bands]) for bands in TRIPLES])
-    finer = crowded(texts.join(left, "doc_id").select("doc_id", "class_id", F.explode(three).alias("bucket"))).checkpoint()
+    finer = crowded(texts.join(left, "doc_id").select("doc_id", "class_id", F.explode(three).alias("bucket"))).transform(saved)
     drawn = [to_hubs(finer, F.xxhash64("doc_id", "bucket", F.lit(draw))) for draw in range(DRAWS)]
     roots = components(linked.union(links(reduce(DataFrame.union, drawn).distinct(), sets)))
     grouped = classed(texts, roots).select("words_hash", "class_id")
@@ -205,7 +206,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Rows that share both ``doc_id`` and text count as one document. Rows that
     share a ``doc_id`` but not a text stay if one of them does.
     """
-    rows = classes(docs).groupBy("doc_id").agg(F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays"), F.count("*").alias("n")).checkpoint()
+    rows = classes(docs).groupBy("doc_id").agg(F.max(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("stays"), F.count("*").alias("n")).transform(saved)
     gone = rows.filter("NOT stays").select(F.col("doc_id").alias("gone_id"))
     kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
     return kept if rows.filter("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.samples import bounded_sample
+from stockwise.llm.storage import saved
 
 SAMPLE = 20_000  # labelled rows of each label that the model is fitted on
 BINS, COARSE = 32, 8  # bins of a feature alone, and in a pair
@@ -137,7 +138,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` for each document; ``labels`` has ``doc_id`` and ``quality`` to learn from."""
     own = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = dict(own.dtypes)["doc_id"]
-    measured = own.mapInPandas(measure, f"doc_id {kind}, features array<double>").checkpoint()
+    measured = own.mapInPandas(measure, f"doc_id {kind}, features array<double>").transform(saved)
     sample = bounded_sample(labels.filter("quality IS NOT NULL").select("doc_id", "quality"), "quality", SAMPLE)
     rows = measured.join(sample, "doc_id").select("features", "quality").toPandas()
     model = fit(np.array(rows["features"].tolist()).reshape(-1, len(NAMES)), rows["quality"].to_numpy(float))

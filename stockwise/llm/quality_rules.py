@@ -20,6 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
 from stockwise.llm.text import count_of, let, total, words
 
 WINDOW = 5
@@ -150,7 +151,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     The texts are read once: the measures, some hundred bytes a document, are
     checkpointed before the votes are counted.
     """
-    measured = docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*").checkpoint()
+    measured = docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*").transform(saved)
     voted = measured.select("*", failed().alias("base_failed"), *votes())
     return voted.withColumn("quality", posterior(learn_from(voted))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

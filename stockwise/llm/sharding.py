@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwise.llm.storage import saved
+
 KEEP_WHOLE = 0.01  # of a shard: groups of equal texts up to this size are never cut
 
 
@@ -31,7 +33,7 @@ def placed(docs: DataFrame) -> DataFrame:
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce(text, F.lit("")), "utf-8")).alias("text_crc32"),
     )
-    return rows.repartitionByRange("text_key", "doc_id").sortWithinPartitions("text_key", "doc_id").checkpoint()
+    return rows.repartitionByRange("text_key", "doc_id").sortWithinPartitions("text_key", "doc_id").transform(saved)
 
 
 def shard_starts(rows: DataFrame, before: dict[int, int], total: int, shards: int) -> list[tuple[int, int | None]]:
