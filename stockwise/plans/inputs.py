@@ -48,6 +48,8 @@ class RunInputs:
 
     def materialized(self) -> RunInputs:
         """The same inputs with the profile and ledger checkpointed, for plans that reuse them often."""
+        if self.materialize:
+            return self
         twin = copy.copy(self)
         twin.materialize = True
         for name in ("profile", "facts_ledger"):

@@ -57,7 +57,7 @@ def exception_rows(snapshot: DataFrame) -> DataFrame:
 def exception_lists(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                     run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """The five action lists of yesterday's snapshot; each list is published as its own table."""
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     y = inp.yesterday
     rows = exception_rows(reports.snapshot_reports(inp, [y], {}, out))
     for flag in STOCKOUT_FLAGS:
@@ -102,7 +102,7 @@ def published_rows(inp: RunInputs, tables: dict[str, DataFrame]) -> DataFrame:
 
 def publish_report_tables(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                           run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     series = reports.series(inp, out)
     _, tracker = reports._tracker(inp, out, series.where(F.col("as_of") == F.lit(report_dates(run_date)["W4"])))
     measures = reports.persist_measures(inp, tracker, out)
@@ -159,7 +159,7 @@ def extracted_inputs(inp: RunInputs, out: str | None) -> RunInputs:
     read = lambda name: storage.current(inp.spark, _extract_path(inp, out, name), inp.countries, [inp.run_date], None)
     whole = lambda name: storage.latest(inp.spark, _extract_path(inp, out, name))
     prepared = {frame: read(name) for name, frame in EXTRACTS.items()} | {name: whole(name) for name in LEDGER_SOURCES}
-    return RunInputs(inp.spark, inp.root, inp.countries, inp.run_date, inp.policy, prepared=prepared)
+    return RunInputs(inp.spark, inp.root, inp.countries, inp.run_date, inp.policy, prepared=prepared).materialized()
 
 
 STAGES = ("extract", "series", "tracker", "rop_to_pr_report", "inbound_report", "publish")
@@ -248,7 +248,7 @@ def rolling_atp_backfill(spark: SparkSession, root: str, countries: Sequence[str
 
     Writing replaces only the days in the range.
     """
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     last = last or inp.yesterday
     first = first or run_date - dt.timedelta(days=inp.policy.history_days)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -260,14 +260,14 @@ def rolling_atp_backfill(spark: SparkSession, root: str, countries: Sequence[str
 def stockout_cause_counts(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                           run_date: dt.date = DEFAULT_RUN_DATE, as_of: dt.date | None = None,
                           out: str | None = None) -> DataFrame:
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     d = as_of or inp.yesterday
     return summaries.stockout_cause_counts(reports.snapshot_reports(inp, [d], {}, out), countries, d)
 
 
 def tracker_country_metrics(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                             run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     _, tracker = reports._tracker(inp, out)
     return summaries.tracker_country_metrics(tracker, countries, inp.yesterday)
 
@@ -287,7 +287,7 @@ OTHER_METRICS = (
 def regional_atp_summary(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                          run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """Per report date and metric, one column per country in the fixed order; minor metrics as 'others'."""
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     series = reports.series(inp, out)
     yes = {"purchasable_skus": ("purchasable_today", "y"), "reorder_yes": ("reorder_recommendation", "yes"),
            "cancelled_pr_po": ("cancelled_pr_po", "yes"), "red_black_grey_lst_wk": ("red_black_grey_lst_wk", "yes"),
@@ -311,7 +311,7 @@ def regional_atp_summary(spark: SparkSession, root: str, countries: Sequence[str
 def regional_replenishment_summary(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                                    run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None) -> DataFrame:
     """Twelve tracker metrics per country side by side with the report date; no report stays empty."""
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     _, tracker = reports._tracker(inp, out)
     per = tracker.groupBy("country").agg(
         F.count(F.lit(1)).alias("tracked_skus"),

@@ -80,7 +80,8 @@ def day_costs(inp: RunInputs, dates: Sequence[dt.date]) -> DataFrame:
 
 
 def _inputs(spark, root, countries, run_date, policy=DEFAULT_POLICY) -> RunInputs:
-    return RunInputs(spark, root, countries, run_date, policy)
+    """A report's plan reads the daily profile and the ledger in many places: both are saved once."""
+    return RunInputs(spark, root, countries, run_date, policy).materialized()
 
 
 def atp_snapshot(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
