@@ -105,5 +105,5 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder and read from there; without one, under the warehouse folder."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(output_root(df.sparkSession))
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.sql.warehouse.dir"))  # keeps output_root as it is
     return df.checkpoint()
