@@ -88,13 +88,17 @@ class Vocabulary:
         at = np.flatnonzero(line != self.nothing)
         one, two = line[at - 1] + 1, line[at - 2] + 1
         mixed = np.stack([one * 2654435761, one * 2654435761 + two * 40503 * 65537, two * 2246822519 + 77])
-        return (mixed ^ (mixed >> 15)) % ROWS, self.classes[line[at]]
+        return ((mixed ^ (mixed >> 15)) % ROWS).astype(np.uint16), self.classes[line[at]]  # short numbers sort fastest
 
 
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    odds = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[ROWS]
-    np.exp(odds - odds.max(axis=1, keepdims=True), out=odds)
-    return odds / odds.sum(axis=1, keepdims=True)
+    odds = weights.take(rows[0], axis=0)
+    for part in (weights.take(rows[1], axis=0), weights.take(rows[2], axis=0), weights[ROWS]):
+        odds += part
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
 
 
 def step(weights: np.ndarray, used: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
@@ -104,12 +108,13 @@ def step(weights: np.ndarray, used: np.ndarray, squares: np.ndarray, rows: np.nd
     for part in rows:
         order = np.argsort(part, kind="stable")
         sorted_part = part[order]
-        first = np.flatnonzero(np.diff(sorted_part, prepend=-1))
-        row, n = sorted_part[first], np.diff(first, append=len(part))
-        slope = np.add.reduceat(wrong[order], first, axis=0)
-        squares[row] += (slope**2).mean(axis=1)
-        used[row] += n
-        weights[row] -= RATE * slope / np.sqrt(squares[row] + 1)[:, None]
+        first = np.concatenate([[0], np.flatnonzero(sorted_part[1:] != sorted_part[:-1]) + 1])
+        row = sorted_part[first]
+        slope = np.add.reduceat(wrong.take(order, axis=0), first, axis=0)
+        squares[row] += np.einsum("ij,ij->i", slope, slope) / CLASSES
+        used[row] += np.diff(first, append=len(part))
+        slope *= (RATE / np.sqrt(squares[row] + 1))[:, None]
+        weights[row] -= slope
     slope = wrong.sum(axis=0)
     squares[ROWS] += (slope**2).mean()
     used[ROWS] += len(classes)
