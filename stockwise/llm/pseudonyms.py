@@ -8,7 +8,9 @@ holds the key can undo them. E-mail names and long hexadecimal secrets get a key
 hash of the same length instead.
 
 Numbers are validated first: a row of digits that fails the card checksum or an
-address with a part over 255 stays. Everything else in a text stays as it is.
+address with a part over 255 stays. A card number may stand beside other numbers,
+such as its security code: if a row of digits isn't valid as a whole, the valid numbers
+in it that start and end at its blanks or hyphens are replaced. Everything else in a text stays as it is.
 A null text stays null. Repeated rows get equal results.
 """
 
@@ -28,7 +30,8 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+OTHER = "|".join((DATE, SOCIAL))  # may follow a card number after a blank
+CARD = rf"(?<!\d)\d(?:(?:[ -](?!{OTHER}))?\d){{12,}}+"  # and the numbers beside it
 ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, SECRET, CARD))
 
 
@@ -84,16 +87,54 @@ def checksum(digits: Column) -> Column:
     return total(F.transform(backwards, part))
 
 
+def is_card(value: Column) -> Column:
+    return let(digits_of(value), lambda d: F.when(F.length(d).between(13, 19), checksum(d) % 10 == 0).otherwise(False))
+
+
 def new_card(value: Column, key: str) -> Column:
-    """The checksum digit follows from the others, which are permuted."""
+    """A valid card number's pseudonym: the checksum digit follows from the others, which are permuted."""
     digits = digits_of(value)
 
     def checked(body: Column) -> Column:
         check = (10 - checksum(F.concat(body, F.lit("0"))) % 10) % 10
         return refilled(value, F.concat(body, check.cast("string")))
 
-    new = let(permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key), checked)
-    return F.when(checksum(digits) % 10 == 0, new).otherwise(value)
+    return let(permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key), checked)
+
+
+def new_cards(value: Column, key: str) -> Column:
+    """A row of numbers with its card numbers replaced, as a struct ``text``, ``n``.
+
+    From left to right, the longest valid number that starts at a part of the row is
+    taken. One of several parts has at least three digits in each, as cards
+    are printed; else columns of small figures would be full of valid numbers.
+    """
+
+    def replaced(parts: Column) -> Column:
+        def joined(i: Column, last: Column) -> Column:
+            return F.array_join(F.slice(parts, i + 1, last - i + 1), "")
+
+        def card_at(i: Column, last: Column) -> Column:
+            printed = (i == last) | ~joined(i, last).rlike(r"(?<!\d)\d{1,2}(?!\d)")
+            return F.when(printed, is_card(joined(i, last))).otherwise(False)
+
+        def step(s: Column, i: Column) -> Column:
+            ends = F.filter(F.sequence(i, F.least(i + 6, F.size(parts) - 1)), lambda last: card_at(i, last))
+
+            def taken(last: Column) -> Column:
+                number = joined(i, last)
+                new = F.concat(new_card(F.rtrim(number, F.lit(" -")), key), F.regexp_extract(number, "[ -]?$", 0))
+                found = F.struct(F.concat(s["text"], new).alias("text"), (s["n"] + 1).alias("n"), (last + 1).alias("next"))
+                kept = F.struct(F.concat(s["text"], F.get(parts, i)).alias("text"), s["n"].alias("n"), s["next"].alias("next"))
+                return F.when(last.isNotNull(), found).otherwise(kept)
+
+            return F.when(i < s["next"], s).otherwise(let(F.array_max(ends), taken))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("n"), F.lit(0).alias("next"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda s: F.struct(s["text"], s["n"]))
+
+    whole = F.struct(new_card(value, key).alias("text"), F.lit(1).cast("long").alias("n"))
+    return F.when(is_card(value), whole).otherwise(let(F.split(value, r"(?<=[ -])"), replaced))
 
 
 def new_tail(value: Column, length: int, key: str) -> Column:
@@ -124,17 +165,18 @@ def new_email(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value that ``ANY`` found, or the value itself if it isn't valid."""
+    """The pseudonym of a value that ``ANY`` found, or the value itself if it isn't valid; a struct ``text``, ``n`` replaced."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (
+    single = (
         F.when(value.contains("@"), new_email(value, key))
         .when(whole(PHONE), new_tail(value, 10, key))
         .when(whole(ADDRESS), new_address(value, key))
         .when(whole(DATE), new_date(value, key))
         .when(whole(SOCIAL), new_tail(value, 6, key))
         .when(whole(SECRET), F.substring(keyed_hex(key, F.lower(value)), F.lit(1), F.length(value)))
-        .otherwise(new_card(value, key))
     )
+    counted = let(single, lambda new: F.when(new.isNotNull(), F.struct(new.alias("text"), (new != value).cast("long").alias("n"))))
+    return let(counted, lambda c: F.coalesce(c, new_cards(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -143,9 +185,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     def renewed(old: Column) -> Column:
         def joined(new: Column) -> Column:
-            parts = F.zip_with(F.split(text, ANY), new, lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))))
-            changed = F.zip_with(old, new, lambda a, b: (a != b).cast("long"))
-            return F.struct(F.array_join(parts, "").alias("text"), total(changed).alias("n_replaced"))
+            parts = F.zip_with(F.split(text, ANY), new, lambda between, value: F.concat(between, F.coalesce(value["text"], F.lit(""))))
+            return F.struct(F.array_join(parts, "").alias("text"), total(F.transform(new, lambda v: v["n"])).alias("n_replaced"))
 
         return let(F.transform(old, lambda v: pseudonym(v, key)), joined)
 
