@@ -10,7 +10,14 @@ hash of the same length instead.
 Numbers are validated first: a row of digits that fails the card checksum or an
 address with a part over 255 stays. A card number may stand beside other numbers,
 such as its security code: if a row of digits isn't valid as a whole, the valid numbers
-in it that start and end at its blanks or hyphens are replaced. Everything else in a text stays as it is.
+in it that start and end at its blanks or hyphens are replaced.
+
+Phone numbers are found with a country code in any grouping, as area and number
+like (555) 123-4567, and with a leading zero in two groups or more. Dates are
+found as numbers with a four-digit year first or last. 03/04/2024 is read month
+first, 03.04.2024 and 03-04-2024 day first, each the other way round if only that is a
+date. National numbers without any mark, two-digit years and months in words can't
+be told from other text and stay. Everything else in a text stays as it is.
 A null text stays null. Repeated rows get equal results.
 """
 
@@ -25,14 +32,21 @@ ROUNDS = 8
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # 73,000 days, up to November 2099
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+LONG_PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+DATE = (
+    r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d./-])(?:\d{4}(?:/\d{2}/|\.\d{2}\.)\d{2}"
+    r"|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4})(?!\d|[./-]\d)"
+)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+AREA_PHONE = r"(?<![\w+.-])(?:1[ .-])?(?:\([2-9]\d{2}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?!\d|[.-]\d)"
+ZERO_PHONE = r"(?<![\w+.,/-])(?=\(?0(?:[ ()/.-]{0,2}\d){8,11}(?![ /.-]?\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,5}){0,4}(?![ /.-]?\d)"
 SECRET = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-OTHER = "|".join((DATE, SOCIAL))  # may follow a card number after a blank
+OTHER = "|".join((DATE, SOCIAL, AREA_PHONE))  # may follow another number after a blank
+WORLD_PHONE = rf"(?<![\w+])\+[1-9](?:(?:[ ./()-](?!{OTHER})){{0,3}}\d){{6,14}}(?!\d)"
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)"  # its code, at the start of the digits
 CARD = rf"(?<!\d)\d(?:(?:[ -](?!{OTHER}))?\d){{12,}}+"  # and the numbers beside it
-ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, SECRET, CARD))
+ANY = "|".join((EMAIL, LONG_PHONE, WORLD_PHONE, ADDRESS, DATE, SOCIAL, AREA_PHONE, ZERO_PHONE, SECRET, CARD))
 
 
 def keyed_hex(key: str, *parts: Column) -> Column:
@@ -137,11 +151,11 @@ def new_cards(value: Column, key: str) -> Column:
     return F.when(is_card(value), whole).otherwise(let(F.split(value, r"(?<=[ -])"), replaced))
 
 
-def new_tail(value: Column, length: int, key: str) -> Column:
-    """The last ``length`` digits permuted: the country of a phone number or the area of a social number stays."""
+def new_tail(value: Column, head: Column, key: str) -> Column:
+    """All digits after the first ``head`` permuted: the country of a phone number or the area of a social number stays."""
     digits = digits_of(value)
-    head = F.substring(digits, F.lit(1), F.length(digits) - length)
-    return refilled(value, F.concat(head, permuted_digits(F.substring(digits, F.length(digits) - length + 1, F.lit(length)), key)))
+    tail = F.substring(digits, head + 1, F.length(digits) - head)
+    return refilled(value, F.concat(F.substring(digits, F.lit(1), head), permuted_digits(tail, key)))
 
 
 def new_address(value: Column, key: str) -> Column:
@@ -152,10 +166,41 @@ def new_address(value: Column, key: str) -> Column:
 
 
 def new_date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    number = permuted(F.floor(day / DAYS[1]), day % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key)
-    new = let(number, lambda s: F.date_add(F.lit(FIRST_DAY).cast("date"), (s["l"] * DAYS[1] + s["r"]).cast("int")).cast("string"))
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), new).otherwise(value)
+    """Another date in the same order, with the same marks.
+
+    Dates that can only be read in the less usual order have a day after the 12th,
+    and so have their pseudonyms: these are permuted on until that is so.
+    """
+    start, days = F.lit(FIRST_DAY).cast("date"), DAYS[0] * DAYS[1]
+    mark, padded = F.regexp_extract(value, "[./-]", 0), ~value.rlike(r"(?<!\d)\d(?!\d)")
+    part = [F.get(F.split(value, "[./-]"), F.lit(i)) for i in range(3)]
+    year_first, month_first = F.length(part[0]) == 4, mark == "/"
+
+    def day(year: Column, month: Column, of_month: Column) -> Column:
+        text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(of_month, 2, "0"))
+        return F.datediff(F.try_to_date(text, "yyyy-MM-dd"), start)
+
+    by_month, by_day = day(part[2], part[0], part[1]), day(part[2], part[1], part[0])
+    usual = F.when(year_first, day(*part)).when(month_first, by_month).otherwise(by_day)
+    read = F.struct(usual.isNull().alias("turned"), F.coalesce(usual, F.when(~year_first, F.when(month_first, by_day).otherwise(by_month))).alias("day"))
+
+    def permuted_day(n: Column) -> Column:
+        number = permuted(F.floor(n / DAYS[1]), n % DAYS[1], (F.lit(DAYS[0]), F.lit(DAYS[1])), key)
+        return let(number, lambda s: (s["l"] * DAYS[1] + s["r"]).cast("int"))
+
+    def renewed(r: Column) -> Column:
+        again = F.sequence(F.lit(1), F.when(r["turned"], 60).otherwise(1))  # two in five go on each time
+        fits = lambda n: ~r["turned"] | (F.dayofmonth(F.date_add(start, n)) > 12)
+        new = F.aggregate(again, permuted_day(r["day"]), lambda n, _: F.when(fits(n), n).otherwise(permuted_day(n)))
+        return F.when(r["day"].between(0, days - 1), let(F.date_add(start, new), lambda d: written(d, r["turned"]))).otherwise(value)
+
+    def written(date: Column, turned: Column) -> Column:
+        year, month, of_month = [F.date_format(date, f) for f in ("yyyy", "MM", "dd")]
+        short = lambda x: F.when(padded, x).otherwise(F.regexp_replace(x, "^0", ""))
+        first, second = [F.when(month_first != turned, x).otherwise(y) for x, y in ((month, of_month), (of_month, month))]
+        return F.when(year_first, F.concat(year, mark, month, mark, of_month)).otherwise(F.concat(short(first), mark, short(second), mark, year))
+
+    return let(read, renewed)
 
 
 def new_email(value: Column, key: str) -> Column:
@@ -169,10 +214,13 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     single = (
         F.when(value.contains("@"), new_email(value, key))
-        .when(whole(PHONE), new_tail(value, 10, key))
+        .when(whole(LONG_PHONE), new_tail(value, F.length(digits_of(value)) - 10, key))
+        .when(whole(WORLD_PHONE), new_tail(value, F.length(F.regexp_extract(digits_of(value), COUNTRY, 0)), key))
         .when(whole(ADDRESS), new_address(value, key))
         .when(whole(DATE), new_date(value, key))
-        .when(whole(SOCIAL), new_tail(value, 6, key))
+        .when(whole(SOCIAL), new_tail(value, F.lit(3), key))
+        .when(whole(AREA_PHONE), new_tail(value, F.length(digits_of(value)) - 10, key))
+        .when(whole(ZERO_PHONE), new_tail(value, F.lit(1), key))
         .when(whole(SECRET), F.substring(keyed_hex(key, F.lower(value)), F.lit(1), F.length(value)))
     )
     counted = let(single, lambda new: F.when(new.isNotNull(), F.struct(new.alias("text"), (new != value).cast("long").alias("n"))))

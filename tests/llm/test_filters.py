@@ -107,6 +107,46 @@ def test_cards_beside_other_numbers_are_replaced(documents):
     assert [got[i].n_replaced for i in range(9)] == [1, 1, 1, 1, 1, 2, 2, 0, 1]
 
 
+@pytest.fixture(scope="module")
+def renewed(documents):
+    """Replaces the values in each of some texts."""
+    def run(texts: list[str]) -> dict[str, str]:
+        rows = pseudonyms.pseudonymise(documents(dict(enumerate(texts))), "key").collect()
+        return {texts[r.doc_id]: r.text for r in rows}
+
+    return run
+
+
+def test_phones_of_many_layouts_are_replaced(renewed):
+    # All numbers are made up for the test.
+    phones = ["(555) 123-4567", "555-123-4567", "555.123.4567", "1-555-123-4567", "+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89",
+              "+442079460958", "+44 (0)20 7946 0958", "030 1234567", "(030) 1234567", "020 7946 0958", "01 23 45 67 89", "0171/1234567"]
+    got = renewed([f"call {p}, or {p}." for p in phones])
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for phone, (old, new) in zip(phones, got.items()):
+        assert phone not in new and shape(new) == shape(old), old
+    assert got["call +49 30 1234567, or +49 30 1234567."].startswith("call +49 ")
+    both = renewed(["(555) 123-4567", "+1 555 123 4567", "4111 1111 1111 1111 555-123-4567"])
+    digits = [re.sub(r"\D", "", new)[-10:] for new in both.values()]
+    assert len(set(digits)) == 1 and not both["4111 1111 1111 1111 555-123-4567"].startswith("4111 1111 1111 1111")
+    others = ["0-306-40615-2", "version 1.2.3", "1,000 2,000", "0.123 4567 891", "5551234567", "pages 12-14, 100-200"]
+    assert all(old == new for old, new in renewed(others).items())
+
+
+def test_dates_of_many_orders_are_replaced(renewed):
+    dates = ["31.12.2024", "12/31/2024", "31/12/2024", "31-12-2024", "1.2.2024", "2024/12/31", "2024-12-31", "12.31.2024"]
+    got = renewed(dates)
+    assert all(old != new for old, new in got.items())
+    year_last = {old: [int(x) for x in re.fullmatch(r"(\d+)[./-](\d+)[./-]\d{4}", new).groups()] for old, new in got.items() if old[:4] != "2024"}
+    for old, (first, second) in year_last.items():
+        assert (first if old[:3] in ("12/", "12.") else second) <= 12, old
+    assert year_last["31/12/2024"][0] > 12 and year_last["12.31.2024"][1] > 12
+    assert got["2024/12/31"] == got["2024-12-31"].replace("-", "/")
+    assert all(old == new for old, new in renewed(["32.12.2024", "13/13/2024", "30.02.2024", "1/2"]).items())
+    year = [f"{a:02d}/{b:02d}/2024" for a in range(1, 32) for b in range(1, 32)]
+    assert len(set(renewed(year).values())) == len(year)
+
+
 def test_digit_pseudonyms_are_a_permutation(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     new = every.select(pseudonyms.permuted_digits(F.col("d"), "key").alias("n")).distinct().collect()
