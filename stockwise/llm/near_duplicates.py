@@ -15,9 +15,12 @@ class. The steps:
    others, never with all others.
 4. Candidates are verified on their whole shingle sets. Connected components of
    the verified links are the classes.
-5. Texts in buckets that still hold several classes are searched again, in the
-   much finer buckets of three bands, each with four hubs drawn at random. That
-   finds texts that are close to members of a class but not to its hub.
+5. What is still apart is searched through single shingles, rarest first. Similar
+   texts share one among the few rarest of each, so all texts that have such a
+   shingle in common are compared: first with the one that has the fewest shingles
+   of its own, which links most, then each with all that are in other classes.
+
+The last step loses no link between texts that have a bucket in common with any text.
 
 A text of fewer than five words is one shingle. Null texts and texts without
 words are never duplicates. Repeated rows fall into one class.
@@ -27,8 +30,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
-from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -43,8 +44,6 @@ SHINGLE = 5
 SIMILAR = 0.8
 DARTS = 64  # coordinates of a signature
 BAND = 4  # coordinates of a band
-TRIPLES = [bands for bands in combinations(range(DARTS // BAND), 3) if sum(bands) % 4 == 0]  # 140 of the 560
-DRAWS = 4  # hubs of a finer bucket
 AT_ONCE = 500_000  # shingles whose darts are thrown together
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -173,6 +172,31 @@ def links(pairs: DataFrame, sets: DataFrame, similar: float = SIMILAR) -> DataFr
     return pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b").transform(saved)
 
 
+def rarest(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, as ``bucket``, as many as it takes to share one with every similar text.
+
+    ``shared`` counts the text's shingles that other texts have too, and ``rest`` those
+    from this one on. Texts with too few shared shingles are similar to none.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    again = each.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    ordered = each.join(again, "bucket").groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("order"))
+    placed = ordered.select("doc_id", "size", F.size("order").alias("shared"), F.posexplode("order").alias("at", "of"))
+    rest = placed.select("doc_id", "size", "shared", (F.col("shared") - F.col("at")).alias("rest"), F.col("of.bucket").alias("bucket"))
+    return rest.filter(F.col("rest") >= SIMILAR * F.col("size") - 1e-6)
+
+
+def across(members: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts in different classes that may be similar, by the shingles that ``rarest`` gives.
+
+    The first shingle that two texts share bounds how many they can share at all.
+    """
+    a, b = (members.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "class_id", "size", "rest")]) for x in "ab")
+    enough = F.least("rest_a", "rest_b") >= SIMILAR / (1 + SIMILAR) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    pairs = a.join(b, "bucket").filter("class_id_a < class_id_b").filter(enough)
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class, one row a document."""
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -185,11 +209,11 @@ def classes(docs: DataFrame) -> DataFrame:
     sets = asked.mapInPandas(shingled, "doc_id long, shingles array<long>").transform(saved)
 
     linked = links(to_hubs(members.join(known, "doc_id"), F.col("known")), sets)
-    left = crowded(classed(members.select("doc_id", "bucket"), components(linked))).select("doc_id", "class_id").distinct()
-    three = F.array(*[F.xxhash64(*[F.col("buckets")[i] for i in bands]) for bands in TRIPLES])
-    finer = crowded(texts.join(left, "doc_id").select("doc_id", "class_id", F.explode(three).alias("bucket"))).transform(saved)
-    drawn = [to_hubs(finer, F.xxhash64("doc_id", "bucket", F.lit(draw))) for draw in range(DRAWS)]
-    roots = components(linked.union(links(reduce(DataFrame.union, drawn).distinct(), sets)))
+    rare = rarest(sets).transform(saved)
+    apart = crowded(classed(rare, components(linked)))
+    linked = linked.union(links(to_hubs(apart, F.col("shared") / F.col("size")), sets))
+    apart = crowded(classed(rare, components(linked))).transform(saved)
+    roots = components(linked.union(links(across(apart), sets)))
     grouped = classed(texts, roots).select("words_hash", "class_id")
     return signed.select("doc_id", "words_hash").join(grouped, "words_hash", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 

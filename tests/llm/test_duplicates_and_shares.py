@@ -48,6 +48,23 @@ def test_a_large_star_of_copies_is_one_class(documents):
     assert {r.class_id for r in near_duplicates.classes(documents(texts)).collect()} == {1}
 
 
+def test_no_link_within_a_large_group_is_lost(documents):
+    base = prose(4, 150)
+    texts = {i: edited(base, 1 + i % 6, i) for i in range(700)}
+    sets = [near_duplicates.shingles(t.encode().lower().split()) for t in texts.values()]
+    every = {x: i for i, x in enumerate(np.unique(np.concatenate(sets)))}
+    has = np.zeros((len(sets), len(every)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [every[x] for x in s]] = 1
+    both, size = has @ has.T, has.sum(axis=1)
+    alike = both >= 0.8 * (size[:, None] + size - both)
+    true = np.arange(len(sets))
+    while (lower := np.where(alike, true, len(sets)).min(axis=1)).tolist() != true.tolist():
+        true = lower
+    got = {r.doc_id: r.class_id for r in near_duplicates.classes(documents(texts)).collect()}
+    assert [got[i] for i in texts] == true.tolist()
+
+
 def test_targets_fill_and_reshare():
     got = mixing.targets([("b", 100), ("a", 10), (None, 1000), ("c", 0)], (3, 1, 2), 1.5)
     # a, b, c and null weigh 3, 1, 2 and 3: a stops at 20, b at 200, null takes the rest.
