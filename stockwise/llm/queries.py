@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, language_id, language_model, mixing, near_duplicates, pseudonyms, quality_model, sharding, url_filter
+from stockwise.llm import decontamination, language_id, language_model, mixing, near_duplicates, phrases, pseudonyms, quality_model, sharding, url_filter
 from stockwise.llm import quality_rules as rules
 
 KEY_SETTING = "spark.stockwise.pseudonymKey"  # set your own, and keep it secret
@@ -90,3 +90,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document, by a language model learned from six sevenths of them."""
     scored = language_model.score_texts(table(spark, root, "documents"), ~held_out(7, 2))
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), *scored.columns[1:])
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language in the documents."""
+    return phrases.collocations(table(spark, root, "documents"))
