@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwise.llm import decontamination, language_id, language_model, mixing, near_duplicates, phrases, pseudonyms, quality_model, resampling, sharding, url_filter
+from stockwise.llm import decontamination, language_id, language_model, mixing, near_duplicates, phrases, pseudonyms, quality_model, resampling, sharding, url_filter, vector_search
 from stockwise.llm import quality_rules as rules
 
 KEY_SETTING = "spark.stockwise.pseudonymKey"  # set your own, and keep it secret
@@ -101,3 +101,8 @@ def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much every document resembles the benchmark, and the rank of the twentieth that is drawn for it."""
     drawn = resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors closest to every fiftieth of the embeddings."""
+    return vector_search.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
