@@ -165,14 +165,14 @@ def group_bounds(texts: DataFrame, budget: int) -> dict[str, list[Leaf]]:
             for lang, part in waiting.items():
                 vocabulary, line = word_numbers(part)
                 leaves = suffixes(line)[:, STRIDE // 2 :: STRIDE].T
-                yield pd.DataFrame({"lang": lang, "leaf": [[vocabulary[i - 1] for i in leaf if i] for leaf in leaves]})
+                yield pd.DataFrame({"lang": lang, "leaf": [b" ".join([vocabulary[i - 1] for i in leaf if i]) for leaf in leaves]})
 
     if max(groups.values(), default=1) == 1:
         return {lang: [] for lang in groups}
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * STRIDE * (1 << 20))
     found = defaultdict(list)
-    for r in sample.mapInPandas(some_leaves, "lang string, leaf array<binary>").collect():
-        found[r["lang"]].append(tuple(map(bytes, r["leaf"])))
+    for r in sample.mapInPandas(some_leaves, "lang string, leaf binary").collect():
+        found[r["lang"]].append(tuple(bytes(r["leaf"]).split(b" ")))
     bounds = {}
     for lang, n in groups.items():
         seen = sorted(found[lang])

@@ -51,7 +51,7 @@ def texts():
 
 @pytest.mark.parametrize("budget", [50, 1_000_000])
 def test_collocations_equal_a_plain_count(spark, texts, budget):
-    docs = spark.createDataFrame([(i, t, lang, 1) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, rank int").repartition(5)
+    docs = spark.createDataFrame([(i, t, lang, 1) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, rank int").repartition(40)
     got = phrases.collocations(docs, least=12, most=70, budget=budget)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, got.collect())) == plain_collocations(texts, 12, 70)
