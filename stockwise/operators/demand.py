@@ -229,6 +229,15 @@ def last_purchasable_dates(profile: DataFrame, dates: Sequence[dt.date]) -> Data
     )
 
 
+def last_purchasable_by_day(profile: DataFrame) -> DataFrame:
+    """``last_purchasable_dates`` for every day of the profile, in one pass."""
+    so_far = Window.partitionBy("country", "sku_id").orderBy("day")
+    return profile.select(
+        "country", "sku_id", F.col("day").alias("as_of"),
+        F.max(F.when(F.col("purchasable"), F.col("day"))).over(so_far).alias("last_purchasable_date"),
+    )
+
+
 def _features(rows: DataFrame, carry: list[str], policy: Policy, organic: bool,
               last_purchasable: bool) -> DataFrame:
     """Final demand columns from the window statistics (_n30 .. _v)."""

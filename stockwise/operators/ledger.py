@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import epoch_to_date, yes_no
@@ -72,7 +72,7 @@ def procurement_ledger(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line
 
 FACT_COLUMNS = (
     "country", "sku_id", "pr_id", "pr_date", "pr_status", "pr_quantity", "order_id", "po_status", "po_date",
-    "inbound_id", "inbound_time", "inbound_quantity", "complete",
+    "po_quantity", "inbound_id", "inbound_time", "inbound_quantity", "complete",
 )
 
 
@@ -87,7 +87,8 @@ def procurement_facts(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line:
     order lines and receipts repeat a SKU many times no longer multiplies
     into one huge key: the reduction happens map-side, before any shuffle of
     the joined rows. Re-inbound lines are dropped here. ``complete`` is true
-    when some underlying ledger row has every column recorded.
+    when some underlying ledger row has every column recorded; ``po_quantity`` is
+    the largest of the order's lines for the SKU.
     """
     head = pr.where(F.col("country").isin(list(countries))).select(
         F.col("id").alias("_pr_key"),
@@ -107,7 +108,7 @@ def procurement_facts(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line:
         epoch_to_date("ctime").alias("po_date"),
     ).distinct()
     order_lines = po_line.groupBy("order_id", "sku_id").agg(
-        F.max(F.col("confirmed_quantity").isNotNull()).alias("_o_ok")
+        F.max(F.col("confirmed_quantity").isNotNull()).alias("_o_ok"), F.max("confirmed_quantity").alias("po_quantity")
     )
     receipts = receipt.select(
         "order_id", "sku_id", "inbound_id", epoch_to_date("inbound_time").alias("inbound_time"),
@@ -155,20 +156,45 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
     last_order_id, last_rejected_pr_date, last_inbound_date, cancelled_pr_po.
     """
     d = F.col("as_of")
-    active = F.col("pr_status").isin(list(policy.active_pr))
-    live = F.col("po_status").isin(list(policy.live_po))
+    is_ = _row_tests(ledger, policy)
     recent = policy.in_progress_days - 1
 
     def within(c: str, days_back: int) -> Column:
         return (F.col(c) <= d) & (F.col(c) >= F.date_sub(d, days_back))
 
-    po_gen = live & within("po_date", recent)
-    pr_gen = active & within("pr_date", recent)
+    po_gen = is_["live"] & within("po_date", recent)
+    pr_gen = is_["active"] & within("pr_date", recent)
     po_busy = po_gen & (F.col("inbound_time").isNull() | (F.col("inbound_time") > d))
     pr_busy = pr_gen & (F.col("po_date").isNull() | (F.col("po_date") > d))
-    request_cand = active & within("pr_date", policy.document_days - 1) & (live | F.col("po_date").isNull())
-    order_cand = live & within("po_date", policy.document_days - 1)
-    rejected = F.col("pr_status").isin(list(policy.dead_pr)) & (F.col("pr_date") < d)
+    before = F.col("pr_date") < d
+
+    rows = as_of_dates(
+        ledger.where(F.col("sku_id").isNotNull()),
+        dates,
+        F.least(F.col("pr_date"), F.col("po_date")),
+    )
+    agg = rows.groupBy("country", "sku_id", "as_of").agg(
+        _any(po_busy).alias("_po_busy"),
+        _any(pr_busy).alias("_pr_busy"),
+        _any(po_gen).alias("_po_gen"),
+        _any(pr_gen).alias("_pr_gen"),
+        F.max(F.when(is_["request"] & within("pr_date", policy.document_days - 1), F.struct(*REQUEST))).alias("_req"),
+        F.max(F.when(is_["live"] & within("po_date", policy.document_days - 1), F.struct(*ORDER))).alias("_ord"),
+        F.max(F.when(is_["rejected"] & before, F.col("pr_date"))).alias("last_rejected_pr_date"),
+        F.max(F.when(is_["received"] & before, F.col("inbound_time"))).alias("last_inbound_date"),
+        _any(is_["cancelled"] & within("pr_date", policy.cancelled_days - 1)).alias("_cancelled"),
+    )
+    return _fact_columns(agg)
+
+
+REQUEST = ("pr_date", "pr_id", "pr_quantity")
+ORDER = ("po_date", "order_id")
+
+
+def _row_tests(ledger: DataFrame, policy: Policy) -> dict[str, Column]:
+    """What a ledger row counts as, whatever the as-of date."""
+    active = F.col("pr_status").isin(list(policy.active_pr))
+    live = F.col("po_status").isin(list(policy.live_po))
     if "complete" in ledger.columns:
         complete = F.col("complete")
     else:
@@ -179,28 +205,17 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
     received = (
         (F.col("pr_status") == policy.approved_pr)
         & F.col("po_status").isin(list(policy.receivable_po))
-        & (F.col("pr_date") < d)
         & F.coalesce(F.col("inbound_quantity") != 0, F.lit(True))  # an unrecorded quantity is a receipt
         & complete
     )
-    cancelled = F.col("pr_status").isin(list(policy.cancelled_pr)) & within("pr_date", policy.cancelled_days - 1)
+    return {
+        "active": active, "live": live, "request": active & (live | F.col("po_date").isNull()),
+        "rejected": F.col("pr_status").isin(list(policy.dead_pr)), "received": received,
+        "cancelled": F.col("pr_status").isin(list(policy.cancelled_pr)),
+    }
 
-    rows = as_of_dates(
-        ledger.where(F.col("sku_id").isNotNull()),
-        dates,
-        F.least(F.col("pr_date"), F.col("po_date")),
-    )
-    agg = rows.groupBy("country", "sku_id", "as_of").agg(
-        _any(po_busy).alias("_po_busy"),
-        _any(pr_busy).alias("_pr_busy"),
-        _any(po_gen).alias("_po_gen"),
-        _any(pr_gen).alias("_pr_gen"),
-        F.max(F.when(request_cand, F.struct("pr_date", "pr_id", "pr_quantity"))).alias("_req"),
-        F.max(F.when(order_cand, F.struct("po_date", "order_id"))).alias("_ord"),
-        F.max(F.when(rejected, F.col("pr_date"))).alias("last_rejected_pr_date"),
-        F.max(F.when(received, F.col("inbound_time"))).alias("last_inbound_date"),
-        _any(cancelled).alias("_cancelled"),
-    )
+
+def _fact_columns(agg: DataFrame) -> DataFrame:
     return agg.select(
         "country",
         "sku_id",
@@ -220,6 +235,63 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
     )
 
 
+def request_facts_by_day(ledger: DataFrame, spine: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``request_facts`` for each (country, sku_id, as_of) of ``spine``, for long runs of dates.
+
+    Every fact is the latest, or the last to end, of what began by the as-of
+    date. So each ledger row becomes at most three events, on the days from which
+    it counts; events are reduced to one row per SKU and day, and a running
+    maximum carries them forward. No ledger row is copied for the days after it.
+    """
+    is_ = _row_tests(ledger, policy)
+    recent = policy.in_progress_days - 1
+
+    def until(start: str, end: str) -> Column:
+        """Last day on which a document is in progress: before ``end``, and no longer than a recent one may be."""
+        return F.least(F.date_add(start, recent), F.date_sub(end, 1))
+
+    # Days from which values count, and the values by name.
+    events = [
+        (F.col("pr_date"), {
+            "_pr": F.when(is_["active"], F.col("pr_date")),
+            "_pr_until": F.when(is_["active"], until("pr_date", "po_date")),
+            "_req": F.when(is_["request"], F.struct(*REQUEST)),
+            "_dropped": F.when(is_["cancelled"], F.col("pr_date")),
+        }),
+        (F.col("po_date"), {
+            "_po": F.when(is_["live"], F.col("po_date")),
+            "_po_until": F.when(is_["live"], until("po_date", "inbound_time")),
+            "_ord": F.when(is_["live"], F.struct(*ORDER)),
+        }),
+        (F.date_add("pr_date", 1), {
+            "last_rejected_pr_date": F.when(is_["rejected"], F.col("pr_date")),
+            "last_inbound_date": F.when(is_["received"], F.col("inbound_time")),
+        }),
+    ]
+    names = [name for _, values in events for name in values]
+    # An event carries only the values that begin on its day.
+    begins = F.array(*[F.struct(
+        day.alias("as_of"), *[(values[name] if name in values else F.lit(None)).alias(name) for name in names]
+    ) for day, values in events])
+    at = ledger.where(F.col("sku_id").isNotNull()).select("country", "sku_id", F.inline(begins)).where(F.col("as_of").isNotNull())
+    at = at.groupBy("country", "sku_id", "as_of").agg(*[F.max(name).alias(name) for name in names])
+    asked = spine.select("country", "sku_id", "as_of", F.lit(True).alias("_asked"))
+    so_far = Window.partitionBy("country", "sku_id").orderBy(F.unix_date("as_of")).rangeBetween(Window.unboundedPreceding, 0)
+    rows = at.unionByName(asked, allowMissingColumns=True).withColumns({name: F.max(name).over(so_far) for name in names})
+    rows = rows.where("_asked")
+
+    def since(day: str, days_back: int) -> Column:
+        return F.coalesce(F.col(day) >= F.date_sub("as_of", days_back), F.lit(False))
+
+    return _fact_columns(rows.withColumns({
+        "_po_busy": since("_po_until", 0), "_pr_busy": since("_pr_until", 0),
+        "_po_gen": since("_po", recent), "_pr_gen": since("_pr", recent),
+        "_req": F.when(since("_req.pr_date", policy.document_days - 1), F.col("_req")),
+        "_ord": F.when(since("_ord.po_date", policy.document_days - 1), F.col("_ord")),
+        "_cancelled": since("_dropped", policy.cancelled_days - 1),
+    }))
+
+
 # Defaults of the request facts for a SKU with no ledger rows at all.
 FACT_DEFAULTS = {
     "pr_in_progress": "n",

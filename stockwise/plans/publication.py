@@ -34,11 +34,11 @@ OOS_LISTS = ("oos_14_days_no_pr", "oos_more_than_14_days_no_pr")
 
 
 def exception_rows(snapshot: DataFrame) -> DataFrame:
-    """One row per (list, country, sku_id) whose stock-out flag is set, in one pass."""
+    """One row per (list, country, sku_id) whose stock-out flag is set. Missing dates are filled as in the published snapshot."""
     entries = F.array(*[
         F.struct(F.lit(flag).alias("list"), (F.col(flag) == 1).alias("hit")) for flag in STOCKOUT_FLAGS
     ])
-    rows = snapshot.withColumn("_e", F.explode(entries)).where(F.col("_e.hit"))
+    rows = reports.with_purchasable_dates(snapshot).withColumn("_e", F.explode(entries)).where(F.col("_e.hit"))
     lst = F.col("_e.list")
     oos = lst.isin(list(OOS_LISTS))
     return rows.select(

@@ -124,12 +124,17 @@ def publish_snapshots(inp: RunInputs, out: str | None, rows: DataFrame) -> dict[
             for name, d in dates.items()}
 
 
-def published_snapshot(rows: DataFrame) -> DataFrame:
-    """The published copy of a snapshot: no document ids, backfilled dates."""
+def with_purchasable_dates(rows: DataFrame) -> DataFrame:
+    """A snapshot whose missing last purchasable dates are the earliest of their country and day."""
     earliest = rows.groupBy("country", "as_of").agg(F.min("last_purchasable_date").alias("_e"))
     return rows.join(F.broadcast(earliest), ["country", "as_of"], "left").withColumn(
         "last_purchasable_date", F.coalesce(F.col("last_purchasable_date"), F.col("_e"))
-    ).drop("_e", "last_pr_id", "last_order_id")
+    ).drop("_e")
+
+
+def published_snapshot(rows: DataFrame) -> DataFrame:
+    """The published copy of a snapshot: no document ids, backfilled dates."""
+    return with_purchasable_dates(rows).drop("last_pr_id", "last_order_id")
 
 
 def backfill_purchasable_date(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,

@@ -140,7 +140,10 @@ def snapshot_rows(inp: RunInputs, dates: Sequence[dt.date], weekly: bool = True,
     policy = inp.policy
     base = enriched_spine(inp, dates)
     feats, weeks = demand_features(inp, base, dates, weekly, every_day)
-    facts = ledger_ops.request_facts(inp.facts_ledger, dates, policy)
+    if every_day:
+        facts = ledger_ops.request_facts_by_day(inp.facts_ledger, base, policy)
+    else:
+        facts = ledger_ops.request_facts(inp.facts_ledger, dates, policy)
     colors = stock.stock_color_flag(inp.mart, dates, policy)
     frame = base.join(feats, KEY, "left")
     frame = ledger_ops.attach_request_facts(frame, facts)

@@ -442,3 +442,126 @@ r AS (
 )
 SELECT country, supplier_id, avg_lead_time FROM r WHERE rn = 1
 """
+
+REORDER_PLAN_SQL = f"""
+WITH {_BASE}, decided AS ({REORDER_RECOMMENDATION_SQL}),
+stock AS (SELECT country, sku_id, max(be_stock) AS be_stock FROM core WHERE day = {_D} GROUP BY country, sku_id),
+cost AS (SELECT country, sku_id, min(cogs) AS cogs FROM stock_mart WHERE day = {_D} GROUP BY country, sku_id),
+lines AS (
+  SELECT r.country, r.sku_id, u.supplier_id, u.supplier_name,
+         CAST(greatest(ceil(r.reorder_point * r.l30d_adis - b.be_stock - 0.000001), 0)
+              + CASE WHEN r.reorder_point * r.l30d_adis - b.be_stock IS NULL THEN NULL ELSE 0 END AS BIGINT) AS units, c.cogs
+  FROM decided r
+  JOIN supply u ON u.country = r.country AND u.sku_id = r.sku_id AND u.day = {_D} AND u.sourcing_status = 0
+  LEFT JOIN stock b ON b.country = r.country AND b.sku_id = r.sku_id
+  LEFT JOIN cost c ON c.country = r.country AND c.sku_id = r.sku_id
+  WHERE r.reorder_recommendation = 'yes'
+)
+SELECT *, units * cogs AS cost FROM lines
+"""
+
+# Unmet demand up to a day is the most by which demand has ever exceeded supply until then.
+PROJECTED_STOCKOUTS_SQL = f"""
+WITH {_BASE}, decided AS ({REORDER_RECOMMENDATION_SQL}),
+stock AS (SELECT country, sku_id, max(be_stock) AS be_stock FROM core WHERE day = {_D} GROUP BY country, sku_id),
+skus AS (
+  SELECT r.country, r.sku_id, greatest(coalesce(b.be_stock, 0), 0) AS opening,
+         greatest(coalesce(r.l30d_adis, 0), 0) AS demand, greatest(coalesce(u.avg_lead_time, 0), 0) AS lead
+  FROM decided r JOIN stock b USING (country, sku_id)
+  JOIN supply u ON u.country = r.country AND u.sku_id = r.sku_id AND u.day = {_D}
+),
+arrivals AS (
+  SELECT country, sku_id, greatest(o.po_date + CAST(ceil(lead) AS INT), {_T}) AS day, o.units
+  FROM (
+    SELECT country, sku_id, order_id, max(po_date) AS po_date, coalesce(max(po_quantity), 0) AS units
+    FROM kept_ledger k
+    WHERE po_status IN (1, 2, 3, 5) AND po_date BETWEEN {_D} - INTERVAL 84 DAY AND {_D}
+      AND NOT EXISTS (SELECT 1 FROM kept_ledger i WHERE i.country = k.country AND i.sku_id = k.sku_id
+                      AND i.order_id = k.order_id AND i.inbound_time <= {_D})
+    GROUP BY country, sku_id, order_id
+  ) o JOIN skus USING (country, sku_id)
+),
+days AS (
+  SELECT s.*, t.n, {_T} + CAST(t.n AS INT) AS day,
+         coalesce((SELECT sum(units) FROM arrivals a WHERE a.country = s.country AND a.sku_id = s.sku_id
+                   AND a.day <= {_T} + CAST(t.n AS INT)), 0) AS arrived
+  FROM skus s, range(60) t(n)
+),
+ends AS (
+  SELECT country, sku_id, any_value(opening) AS opening, any_value(demand) AS demand, max(arrived) AS incoming,
+         greatest(max(demand * (n + 1) - opening - arrived), 0) AS unmet,
+         min(CASE WHEN demand * (n + 1) - opening - arrived > 0.000001 THEN day END) AS stockout_date
+  FROM days GROUP BY country, sku_id
+)
+SELECT country, sku_id, CAST(incoming AS BIGINT) AS incoming_units, CAST(stockout_date AS DATE) AS stockout_date, CAST(unmet AS DOUBLE) AS unmet_units,
+       CAST(opening + incoming + unmet - 60 * demand AS DOUBLE) AS closing_stock
+FROM ends
+"""
+
+OVERDUE_ORDERS_SQL = f"""
+WITH {_BASE},
+live AS (
+  SELECT order_id, CAST(to_timestamp(max(ctime)) AT TIME ZONE 'UTC' AS DATE) AS po_date
+  FROM purchase_order WHERE status IN (1, 2, 3, 5) GROUP BY order_id
+),
+ordered AS (
+  SELECT order_id, sku_id, CAST(coalesce(sum(confirmed_quantity), 0) AS BIGINT) AS ordered_units
+  FROM (SELECT DISTINCT * FROM purchase_order_sku) GROUP BY order_id, sku_id
+),
+received AS (
+  SELECT order_id, sku_id, CAST(sum(quantity) AS BIGINT) AS n
+  FROM (SELECT DISTINCT * FROM inbound_sku WHERE to_timestamp(inbound_time) AT TIME ZONE 'UTC' < {_T}) GROUP BY order_id, sku_id
+),
+lines AS (
+  SELECT u.country, o.order_id, o.sku_id, u.supplier_id, u.supplier_name, l.po_date,
+         l.po_date + CAST(ceil(u.avg_lead_time) AS INT) AS due_date, o.ordered_units, coalesce(r.n, 0) AS received_units
+  FROM ordered o JOIN live l USING (order_id)
+  JOIN supply u ON u.sku_id = o.sku_id AND u.day = {_D}
+  LEFT JOIN received r ON r.order_id = o.order_id AND r.sku_id = o.sku_id
+)
+SELECT country, order_id, sku_id, supplier_id, supplier_name, po_date, due_date,
+       CAST({_T} - due_date AS INT) AS days_overdue, ordered_units, received_units
+FROM lines WHERE received_units < ordered_units AND (due_date IS NULL OR due_date < {_T})
+"""
+
+STOCK_AGEING_SQL = f"""
+WITH held AS (
+  SELECT country, sku_id, min(stock_on_hand) AS stock, min(cogs) AS cogs
+  FROM stock_mart WHERE day = {_D} AND country IN {_COUNTRIES} GROUP BY country, sku_id HAVING min(stock_on_hand) > 0
+),
+receipts AS (
+  SELECT sku_id, CAST(to_timestamp(inbound_time) AT TIME ZONE 'UTC' AS DATE) AS day, sum(quantity) AS q
+  FROM (SELECT DISTINCT * FROM inbound_sku) WHERE quantity > 0 AND to_timestamp(inbound_time) AT TIME ZONE 'UTC' < {_T} GROUP BY ALL
+),
+layers AS (
+  SELECT h.*, r.day, least(r.q, h.stock - coalesce((SELECT sum(q) FROM receipts n WHERE n.sku_id = r.sku_id AND n.day > r.day), 0)) AS units
+  FROM held h JOIN receipts r USING (sku_id)
+  UNION ALL
+  SELECT h.*, NULL, h.stock - coalesce((SELECT sum(q) FROM receipts r WHERE r.sku_id = h.sku_id), 0) FROM held h
+)
+SELECT country, sku_id, CAST(day AS DATE) AS received_date, CAST({_D} - CAST(day AS DATE) AS INT) AS age_days,
+       CAST(units AS BIGINT) AS units, CAST(units AS BIGINT) * cogs AS value
+FROM layers WHERE units > 0
+"""
+
+UNPLACED_PURCHASE_ROWS_SQL = """
+WITH reached AS (
+  SELECT o.order_id, l.sku_id FROM purchase_order o JOIN purchase_request r USING (request_id) JOIN purchase_request_sku l ON l.pr_id = r.id
+),
+lost AS (
+  SELECT 'purchase_order_sku' AS source, order_id, order_id AS doc_id, sku_id, confirmed_quantity AS units FROM purchase_order_sku
+  UNION ALL SELECT 'inbound_sku', order_id, inbound_id, sku_id, quantity FROM inbound_sku
+)
+SELECT 'purchase_request_sku' AS source, 'unknown_request' AS reason, CAST(pr_id AS VARCHAR) AS doc_id, sku_id, quantity AS units
+FROM purchase_request_sku l WHERE NOT EXISTS (SELECT 1 FROM purchase_request r WHERE r.id = l.pr_id)
+UNION ALL
+SELECT 'purchase_order', 'unknown_request', order_id, NULL, NULL
+FROM purchase_order o WHERE NOT EXISTS (SELECT 1 FROM purchase_request r WHERE r.request_id = o.request_id)
+UNION ALL
+SELECT source,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM purchase_order o WHERE o.order_id = t.order_id) THEN 'unknown_order'
+            WHEN NOT EXISTS (SELECT 1 FROM purchase_order o JOIN purchase_request r USING (request_id) WHERE o.order_id = t.order_id)
+            THEN 'unknown_request' ELSE 'sku_not_requested' END,
+       doc_id, sku_id, units
+FROM lost t WHERE NOT EXISTS (SELECT 1 FROM reached p WHERE p.order_id = t.order_id AND p.sku_id = t.sku_id)
+"""
