@@ -18,7 +18,8 @@ class. The steps:
 5. What is still apart is searched through single shingles, rarest first. Similar
    texts share one among the few rarest of each, so all texts that have such a
    shingle in common are compared: first with the one that has the fewest shingles
-   of its own, which links most, then each with all that are in other classes.
+   of its own, which links most, then each with all in other classes whose length
+   and place of the shingle still allow them to be similar.
 
 The last step loses no link between texts that have a bucket in common with any text.
 
@@ -44,6 +45,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 DARTS = 64  # coordinates of a signature
 BAND = 4  # coordinates of a band
+SIZE_STEPS = 20  # sizes are told apart in steps of a twentieth
 AT_ONCE = 500_000  # shingles whose darts are thrown together
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -189,12 +191,21 @@ def rarest(sets: DataFrame) -> DataFrame:
 def across(members: DataFrame) -> DataFrame:
     """All pairs ``a``, ``b`` of texts in different classes that may be similar, by the shingles that ``rarest`` gives.
 
-    The first shingle that two texts share bounds how many they can share at all.
+    The first shingle that two texts share bounds how many they can share at all, and
+    so how large a text may be to be similar: ``most``. Texts meet only where the
+    size of each is within the other's bound. So pages with a common template that
+    is too small to make them similar never meet, however many they are.
     """
-    a, b = (members.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "class_id", "size", "rest")]) for x in "ab")
-    enough = F.least("rest_a", "rest_b") >= SIMILAR / (1 + SIMILAR) * (F.col("size_a") + F.col("size_b")) - 1e-6
-    pairs = a.join(b, "bucket").filter("class_id_a < class_id_b").filter(enough)
-    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    most = F.col("rest") * ((1 + SIMILAR) / SIMILAR) - F.col("size") + 1e-6
+    step = lambda size: F.floor(F.ln(size) * SIZE_STEPS).cast("int")
+    steps = lambda low, high: F.explode(F.sequence(step(low), step(high)))
+    of = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "class_id", "size", "most")]
+    members, size, most = members.withColumn("most", most), F.col("size"), F.col("most")
+    small = members.filter(most >= size).select("bucket", *of("a"), step(size).alias("small"), steps(size, most).alias("large"))
+    large = members.filter(most >= SIMILAR * size).select(
+        "bucket", *of("b"), step(size).alias("large"), steps(SIMILAR * size, F.least(size, most)).alias("small"))
+    pairs = small.join(large, ["bucket", "small", "large"]).filter("class_id_a <> class_id_b AND size_a <= most_b AND size_b <= most_a")
+    return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
 def classes(docs: DataFrame) -> DataFrame:
