@@ -15,6 +15,8 @@ that fits it best.
 
 Keys come from a hash of ``doc_id`` and text, so reruns agree. Null and empty
 texts have no words and are never drawn. A null source is a source of its own.
+Repeated rows are drawn alike; rows that share only their ``doc_id`` are not. An
+empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -37,14 +39,19 @@ def quality(tokens: Column) -> Column:
     return F.greatest(F.least(variety, F.lit(1.0)), F.lit(LEAST))
 
 
+def row_hash() -> Column:
+    """Tells rows apart; only repeated rows share one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drawn_keys(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words and the sampling ``key`` (0 to 1, low keys first)."""
-    hashed = F.xxhash64("doc_id", "text").bitwiseAND((1 << 53) - 1)
-    sized = docs.select("doc_id", "source", ((hashed + 0.5) / 2.0**53).alias("u"), let(
+    """``doc_id``, ``source``, ``row``, ``size`` in words and the sampling ``key`` (0 to 1, low keys first)."""
+    hashed = row_hash().bitwiseAND((1 << 53) - 1)
+    sized = docs.select("doc_id", "source", row_hash().alias("row"), ((hashed + 0.5) / 2.0**53).alias("u"), let(
         words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("size"), quality(w).alias("weight"))).alias("t"))
     # 1 - exp(-LEAST * exponential key / weight): in the order of the keys, and spread evenly over bins.
     key = 1 - F.pow("u", LEAST / F.col("t.weight"))
-    return sized.select("doc_id", "source", "t.size", key.alias("key"))
+    return sized.select("doc_id", "source", "row", "t.size", key.alias("key"))
 
 
 def targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], share: float) -> dict[str | None, float]:
@@ -64,7 +71,7 @@ def targets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...], sha
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, one row a document."""
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``row``, its hash, one row a document."""
     spark = docs.sparkSession
     keyed = drawn_keys(docs).transform(saved)
     sums = keyed.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -102,12 +109,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     best = best.select(F.col("name").alias("of"), "best").transform(saved)
     filled = chosen.join(F.broadcast(best), F.col("name").eqNullSafe(F.col("of")), "left")
     fills = F.coalesce((F.col("best.key") == F.col("key")) & F.col("best.doc_id").eqNullSafe(F.col("doc_id")), F.lit(False))
-    return filled.select("doc_id", "source", "size", "source_size", "target", (F.col("epochs") + (F.col("taken") | fills).cast("int")).alias("copies"))
+    copies = F.when(F.col("size") > 0, F.col("epochs") + (F.col("taken") | fills).cast("int")).otherwise(0)
+    return filled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "row")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     """The mix itself: each row of ``docs`` as many times as it is drawn."""
-    copies = mix(docs, weights, share).filter("copies > 0").select(F.col("doc_id").alias("id"), "copies").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
-    drawn = rows.join(copies, rows["own_id"].eqNullSafe(copies["id"]))
-    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = mix(docs, weights, share).filter("copies > 0").select("row", F.col("source").alias("of"), "copies").distinct()
+    rows = docs.select(F.struct("*").alias("own"), "source", row_hash().alias("row"))
+    drawn = rows.join(copies, (rows["row"] == copies["row"]) & rows["source"].eqNullSafe(copies["of"]))
+    return drawn.select("own", F.explode(F.sequence(F.lit(1), "copies"))).select("own.*")

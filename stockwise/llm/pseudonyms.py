@@ -49,12 +49,12 @@ CARD = rf"(?<!\d)\d(?:(?:[ -](?!{OTHER}))?\d){{12,}}+"  # and the numbers beside
 ANY = "|".join((EMAIL, LONG_PHONE, WORLD_PHONE, ADDRESS, DATE, SOCIAL, AREA_PHONE, ZERO_PHONE, SECRET, CARD))
 
 
-def keyed_hex(key: str, *parts: Column) -> Column:
+def keyed_hex(key: Column, *parts: Column) -> Column:
     """256 keyed bits of some values, as hexadecimal text."""
-    return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
+    return F.sha2(F.concat_ws("|", key, *[p.cast("string") for p in parts]), 256)
 
 
-def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: str) -> Column:
+def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column) -> Column:
     """``left`` and ``right``, numbers below ``sizes``, permuted as one number; a struct ``l``, ``r``."""
 
     def step(s: Column, i: Column) -> Column:
@@ -70,7 +70,7 @@ def permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: str
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
 
 
-def permuted_digits(digits: Column, key: str) -> Column:
+def permuted_digits(digits: Column, key: Column) -> Column:
     """Text of 2 to 18 digits, permuted among all texts of its length."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -105,7 +105,7 @@ def is_card(value: Column) -> Column:
     return let(digits_of(value), lambda d: F.when(F.length(d).between(13, 19), checksum(d) % 10 == 0).otherwise(False))
 
 
-def new_card(value: Column, key: str) -> Column:
+def new_card(value: Column, key: Column) -> Column:
     """A valid card number's pseudonym: the checksum digit follows from the others, which are permuted."""
     digits = digits_of(value)
 
@@ -116,7 +116,7 @@ def new_card(value: Column, key: str) -> Column:
     return let(permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key), checked)
 
 
-def new_cards(value: Column, key: str) -> Column:
+def new_cards(value: Column, key: Column) -> Column:
     """A row of numbers with its card numbers replaced, as a struct ``text``, ``n``.
 
     From left to right, the longest valid number that starts at a part of the row is
@@ -151,21 +151,21 @@ def new_cards(value: Column, key: str) -> Column:
     return F.when(is_card(value), whole).otherwise(let(F.split(value, r"(?<=[ -])"), replaced))
 
 
-def new_tail(value: Column, head: Column, key: str) -> Column:
+def new_tail(value: Column, head: Column, key: Column) -> Column:
     """All digits after the first ``head`` permuted: the country of a phone number or the area of a social number stays."""
     digits = digits_of(value)
     tail = F.substring(digits, head + 1, F.length(digits) - head)
     return refilled(value, F.concat(F.substring(digits, F.lit(1), head), permuted_digits(tail, key)))
 
 
-def new_address(value: Column, key: str) -> Column:
+def new_address(value: Column, key: Column) -> Column:
     p = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     number = permuted(F.get(p, F.lit(0)) * 256 + F.get(p, F.lit(1)), F.get(p, F.lit(2)) * 256 + F.get(p, F.lit(3)), (F.lit(65536), F.lit(65536)), key)
     new = let(number, lambda s: F.concat_ws(".", *[x.cast("string") for n in (s["l"], s["r"]) for x in (F.shiftright(n, 8), n % 256)]))
     return F.when(F.array_max(p) <= 255, new).otherwise(value)
 
 
-def new_date(value: Column, key: str) -> Column:
+def new_date(value: Column, key: Column) -> Column:
     """Another date in the same order, with the same marks.
 
     Dates that can only be read in the less usual order have a day after the 12th,
@@ -203,13 +203,13 @@ def new_date(value: Column, key: str) -> Column:
     return let(read, renewed)
 
 
-def new_email(value: Column, key: str) -> Column:
+def new_email(value: Column, key: Column) -> Column:
     name = F.substring_index(value, "@", 1)
     new = F.translate(F.substring(keyed_hex(key, F.lower(value)), F.lit(1), F.greatest(F.length(name), F.lit(8))), "0123456789", "ghijklmnop")
     return F.concat(new, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of a value that ``ANY`` found, or the value itself if it isn't valid; a struct ``text``, ``n`` replaced."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     single = (
@@ -228,8 +228,14 @@ def pseudonym(value: Column, key: str) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``doc_id``, the new ``text`` and ``n_replaced``, the values replaced in it."""
-    text = F.col("text")
+    """``doc_id``, the new ``text`` and ``n_replaced``, the values replaced in it.
+
+    The key joins the documents as a table of one row. As a literal it would
+    stand in query plans, and so in event logs.
+    """
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string")
+    docs = docs.select("doc_id", "text").join(F.broadcast(secret))
+    text, key = F.col("text"), F.col("key")
 
     def renewed(old: Column) -> Column:
         def joined(new: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,8 +70,12 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal values replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(table(spark, root, "documents"), spark.conf.get(KEY_SETTING, "unset"))
+    """Every document with its personal values replaced by pseudonyms of the same format.
+
+    Without a key in ``KEY_SETTING`` the run draws one that nobody gets to know: its
+    pseudonyms can't be undone, and differ from those of other runs.
+    """
+    return pseudonyms.pseudonymise(table(spark, root, "documents"), spark.conf.get(KEY_SETTING, None) or token_hex(32))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

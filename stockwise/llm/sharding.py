@@ -4,8 +4,8 @@ Documents are ordered by a hash of their text and then by ``doc_id``, so equal
 texts stand together. Each partition of that order is summed; the sums of the
 partitions before it give every row its place among all bytes. Shard ends lie
 at equal targets of the total. An end that falls into a group of equal texts
-moves to the nearer side of the group, unless the group is larger than a
-hundredth of a shard: large groups are cut, so that shards stay balanced.
+moves to the nearer side of the group, unless the group is larger than the share
+``keep_whole`` of a shard: larger groups are cut, so that shards stay balanced.
 
 Null texts count one byte and are grouped together. Repeated rows are rows like
 any other. An empty table gives an empty result.
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.storage import saved
+from stockwise.llm.text import free_name
 
-KEEP_WHOLE = 0.01  # of a shard: groups of equal texts up to this size are never cut
+KEEP_WHOLE = 0.01
 
 
 def placed(docs: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def placed(docs: DataFrame) -> DataFrame:
     return rows.repartitionByRange("text_key", "doc_id").sortWithinPartitions("text_key", "doc_id").transform(saved)
 
 
-def shard_starts(rows: DataFrame, before: dict[int, int], total: int, shards: int) -> list[tuple[int, int | None]]:
+def shard_starts(rows: DataFrame, before: dict[int, int], total: int, shards: int, keep_whole: float) -> list[tuple[int, int | None]]:
     """Where each shard but the first starts: a text key, and the first ``doc_id`` if a group is cut."""
     targets = [total * s // shards for s in range(1, shards)]
 
@@ -60,7 +61,7 @@ def shard_starts(rows: DataFrame, before: dict[int, int], total: int, shards: in
     for target in targets:
         key, i = cut[target]["text_key"], keys.index(cut[target]["text_key"])
         below, size = groups[f"below_{i}"] or 0, groups[f"in_{i}"]
-        if size > KEEP_WHOLE * total / shards:
+        if size > keep_whole * total / shards:
             starts.append((key, cut[target]["doc_id"]))
         else:
             starts.append((key if target - below <= size / 2 else key + 1, None))
@@ -76,7 +77,7 @@ def shard_of(text_key: Column, doc_id: Column, starts: list[tuple[int, int | Non
     return shard
 
 
-def plan_shards(docs: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[int, int | None]], dict[int, int]]:
+def plan_shards(docs: DataFrame, shards: int, keep_whole: float) -> tuple[DataFrame, list[tuple[int, int | None]], dict[int, int]]:
     """The ordered rows, where shards start, and how many rows come before each partition."""
     rows = placed(docs)
     sums = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -84,12 +85,12 @@ def plan_shards(docs: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[int
     for r in sorted(sums, key=lambda r: r["part"]):
         size_before[r["part"]], rows_before[r["part"]] = size, n
         size, n = size + r["size"], n + r["n"]
-    return rows, shard_starts(rows, size_before, size, shards) if sums else [], rows_before
+    return rows, shard_starts(rows, size_before, size, shards, keep_whole) if sums else [], rows_before
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, keep_whole: float = KEEP_WHOLE) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's place in its shard from 0."""
-    rows, starts, rows_before = plan_shards(docs, shards)
+    rows, starts, rows_before = plan_shards(docs, shards, keep_whole)
     sharded = rows.withColumn("shard", shard_of(F.col("text_key"), F.col("doc_id"), starts))
     counts = {r["shard"]: r["count"] for r in sharded.groupBy("shard").count().collect()}
     first = np.concatenate([[0], np.cumsum([counts.get(s, 0) for s in range(shards)])])
@@ -106,7 +107,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", "shard", F.spark_partition_id().alias("part")).mapInPandas(numbered, fields)
 
 
-def add_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """All columns of ``docs`` and its ``shard``, without moving any text."""
-    _, starts, _ = plan_shards(docs, shards)
-    return docs.select("*", shard_of(F.xxhash64(docs["text"]), docs["doc_id"], starts).alias("shard"))
+def add_shards(docs: DataFrame, shards: int, keep_whole: float = KEEP_WHOLE) -> DataFrame:
+    """All columns of ``docs`` and its ``shard``, without moving any text. If that name is taken, underscores are added to it."""
+    _, starts, _ = plan_shards(docs, shards, keep_whole)
+    return docs.select("*", shard_of(F.xxhash64(docs["text"]), docs["doc_id"], starts).alias(free_name(docs, "shard")))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockwise.llm import mixing, near_duplicates, sharding
 from test_filters import prose
@@ -86,6 +87,32 @@ def test_the_mix_meets_its_targets_and_repeats(documents):
     assert drawn.columns == docs.columns and drawn.count() == sum(r.copies for r in rows)
 
 
+def test_only_the_planned_rows_are_drawn(documents):
+    """Rows that share their id, repeated rows, and a source with empty texts that is drawn in full."""
+    docs = documents({i: prose(i, 10 + i % 9) for i in range(60)}, "a").union(documents({i: prose(100 + i, 25) for i in range(0, 60, 3)}, "a"))
+    docs = docs.union(documents({7: prose(7, 17)}, "a")).union(documents({7: prose(7, 17), 500: None, 501: " "}, "b"))
+    for share in (0.7, 1.5):
+        plan = mixing.mix(docs, (3, 1), share).collect()
+        drawn = mixing.mixed_documents(docs, (3, 1), share).collect()
+        assert len(drawn) == sum(r.copies for r in plan) > 0
+        assert sum(len(r.text.split()) for r in drawn) == sum(r.size * r.copies for r in plan)
+
+
+def test_a_column_named_shard_stays(documents):
+    docs = sharding.add_shards(documents({i: prose(i, 9) for i in range(30)}), 2)
+    again = sharding.add_shards(docs, 3)
+    assert again.columns == [*docs.columns, "shard_"] and {r.shard_ for r in again.collect()} == {0, 1, 2}
+
+
+def test_pages_of_one_template_never_meet(documents):
+    """They share 170 of 200 words, too few to be similar; their classes must not cost a comparison of all pairs."""
+    texts = {i: prose(1, 170) + " " + prose(100 + i, 30 + i % 40) for i in range(200)}
+    rows = documents(texts).select("doc_id", F.col("text").cast("binary").alias("text"))
+    sets = rows.mapInPandas(near_duplicates.shingled, "doc_id long, shingles array<long>")
+    apart = near_duplicates.rarest(sets).withColumn("class_id", F.col("doc_id"))
+    assert apart.count() > 200 and near_duplicates.across(apart).isEmpty()
+
+
 def test_shards_are_balanced_and_keep_small_groups(documents):
     texts = {i: prose(i, 60) for i in range(2000)} | {5000 + i: "the same text" for i in range(3)} | {6000 + i: prose(1, 300) for i in range(200)}
     rows = sharding.assign_shards(documents(texts | {9000: None}), 8).collect()

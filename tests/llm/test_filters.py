@@ -149,7 +149,7 @@ def test_dates_of_many_orders_are_replaced(renewed):
 
 def test_digit_pseudonyms_are_a_permutation(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
-    new = every.select(pseudonyms.permuted_digits(F.col("d"), "key").alias("n")).distinct().collect()
+    new = every.select(pseudonyms.permuted_digits(F.col("d"), F.lit("key")).alias("n")).distinct().collect()
     assert sorted(r.n for r in new) == [f"{i:03d}" for i in range(1000)]
 
 
@@ -176,3 +176,10 @@ def test_the_url_model_tells_sites_that_it_has_not_seen(spark):
             "https://www.public-library.test/en/3": "allow", "https://docs.history-journal.test/a": "allow"}
     got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {}).collect()
     assert {list(urls)[r.page_id]: r.verdict for r in got} == urls
+
+
+def test_the_key_is_in_no_plan(documents):
+    new = pseudonyms.pseudonymise(documents({1: "write to ann@example.org"}), "Made-up-key-7")
+    assert "Made-up-key-7" not in new._jdf.queryExecution().toString()
+    other = pseudonyms.pseudonymise(documents({1: "write to ann@example.org"}), "another")
+    assert new.first().text != other.first().text != "write to ann@example.org"
