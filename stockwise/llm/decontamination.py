@@ -7,8 +7,9 @@ case (A to Z) or ASCII punctuation. A document counts as contaminated when at
 least a twentieth of its words lie in such runs.
 
 Runs are compared by a 64-bit hash of all their words, and by that of the first
-word; the words themselves are not compared. Null and empty texts have no words and are clean, as is every document when the benchmark is
-empty. Repeated rows are judged one by one and alike.
+word; the words themselves are not compared. Null and empty texts have no words
+and are clean, as is every document when the benchmark is empty. Repeated rows
+are judged one by one and alike.
 """
 
 from __future__ import annotations
