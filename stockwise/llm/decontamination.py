@@ -6,8 +6,8 @@ fewer than 13 words is one shorter run. Words are compared without regard to
 case (A to Z) or ASCII punctuation. A document counts as contaminated when at
 least a twentieth of its words lie in such runs.
 
-Runs are compared by a 64-bit hash of all their words, and by that of the first
-word; the words themselves are not compared. Null and empty texts have no words
+Hashes only point to runs that may match: the words of each such run are then
+compared with those of the benchmark. Null and empty texts have no words
 and are clean, as is every document when the benchmark is empty. Repeated rows
 are judged one by one and alike.
 """
@@ -21,7 +21,7 @@ from stockwise.llm.storage import saved
 from stockwise.llm.text import ascii_lower, let
 
 RUN = 13
-IN_MEMORY = 5_000_000  # benchmark runs that a task may hold; more of them are joined by a shuffle
+IN_MEMORY = 5_000_000  # hashes of benchmark runs, 12 bytes each, that a task may hold; more of them are joined by a shuffle
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -31,7 +31,7 @@ def plain_words(text: Column) -> Column:
 
 
 def runs(hashes: Column, length: int) -> Column:
-    """Array of every ``length`` consecutive word hashes: ``at``, ``h``, ``first`` and ``length``.
+    """Array of every ``length`` consecutive word hashes: ``at``, ``h`` and ``length``.
 
     Hashes of 2, 4, 8 words are built from halves, so a run costs a few hashes
     whatever its length.
@@ -50,45 +50,66 @@ def runs(hashes: Column, length: int) -> Column:
 
         def run(x: Column, i: Column) -> Column:
             whole = F.xxhash64(x, *[F.get(a, i + offset) for a, offset in parts]) if parts else x
-            return F.struct(i.alias("at"), whole.alias("h"), F.get(hashes, i).alias("first"), F.lit(length).alias("length"))
+            return F.struct(i.alias("at"), whole.alias("h"), F.lit(length).alias("length"))
 
         return F.transform(F.slice(top, 1, F.greatest(F.size(hashes) - (length - 1), F.lit(0))), run)
 
     return build({1: hashes}, 1)
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(plain_words(text), lambda w: F.xxhash64(w))
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def spelled(words: Column, at: Column, length: Column) -> Column:
+    """The words of one run, joined by spaces."""
+    return F.array_join(F.slice(words, at + 1, length), " ")
 
 
 def benchmark_runs(benchmark: DataFrame) -> DataFrame:
-    """``h``, ``first``, ``length`` of each run in the benchmark and the ``items`` that hold it."""
-    hashed = benchmark.select("item_id", word_hashes(F.col("text")).alias("w")).filter(F.size("w") > 0)
-    full = hashed.select("item_id", F.explode(runs(F.col("w"), RUN)).alias("r"))
+    """``run``, ``h``, ``length`` of each run in the benchmark and the ``items`` that hold it."""
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("w")).filter(F.size("w") > 0)
+
+    def of_length(rows: DataFrame, length: int) -> DataFrame:
+        found = F.transform(runs(word_hashes(F.col("w")), length),
+                            lambda r: F.struct(spelled(F.col("w"), r["at"], r["length"]).alias("run"), r["h"].alias("h"), r["length"].alias("length")))
+        return rows.select("item_id", F.explode(found).alias("r"))
+
+    full = of_length(items, RUN)
     for length in range(1, RUN):
-        short = hashed.filter(F.size("w") == length)
-        full = full.unionAll(short.select("item_id", F.explode(runs(F.col("w"), length)).alias("r")))
-    return full.groupBy("r.h", "r.first", "r.length").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+        full = full.unionAll(of_length(items.filter(F.size("w") == length), length))
+    return full.groupBy("r.run", "r.h", "r.length").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
 def hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``, one row a document."""
     known = benchmark_runs(benchmark).transform(saved)
     sizes = {r["length"]: r["count"] for r in known.groupBy("length").count().collect()}
-    if sum(sizes.values()) <= IN_MEMORY:
-        known = F.broadcast(known)
+    hashes = known.select("h", "length", F.lit(True).alias("likely")).distinct()
 
     def every(w: Column) -> Column:
-        found = [runs(w, length) for length in sorted(sizes)] or [runs(w, RUN)]
-        return F.struct(F.size(w).cast("long").alias("n_words"), (F.concat(*found) if len(found) > 1 else found[0]).alias("runs"))
-
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", let(word_hashes(F.col("text")), every).alias("t"))
-    tested = texts.select("row", "doc_id", "t.n_words", F.explode_outer("t.runs").alias("r")).select("row", "doc_id", "n_words", "r.*")
-    found = tested.join(known, ["h", "first", "length"], "left")
-    # A document's first run stays without a hit too, so that every document has a row.
-    found = found.filter(F.col("items").isNotNull() | F.coalesce(F.col("at") == 0, F.lit(True)))
+        found = let(word_hashes(w), lambda h: F.concat(*[runs(h, length) for length in sorted(sizes) or [RUN]]))
+        return F.struct(w.alias("words"), found.alias("runs"))
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", let(plain_words(F.col("text")), every).alias("t"))
+    tested = texts.select("row", "doc_id", "t.words", F.explode_outer("t.runs").alias("r")).select(
+        "row", "doc_id", F.size("words").cast("long").alias("n_words"), "words", "r.*"
+    )
+    run = spelled(F.col("words"), F.col("at"), F.col("length"))
+    if sum(sizes.values()) <= IN_MEMORY:
+        likely = tested.join(F.broadcast(hashes), ["h", "length"], "left").withColumn("run", F.when(F.col("likely"), run))
+    else:  # rows that are shuffled carry their own run, not the whole text
+        likely = tested.withColumn("run", run).drop("words").join(hashes, ["h", "length"], "left")
+    # A document's first run stays without a hit too, so that every document has a row. It matches
+    # nothing, as no run begins with a space, and its number spreads such rows over the tasks.
+    likely = likely.filter(F.col("likely") | F.coalesce(F.col("at") == 0, F.lit(True))).select(
+        "row", "doc_id", "n_words", "at", "length",
+        F.when(F.col("likely"), F.col("run")).otherwise(F.concat(F.lit(" "), F.col("row").cast("string"))).alias("run"),
+    )
+    found = likely.join(known.select("run", "items"), "run", "left")
+    span = F.struct("at", (F.col("at") + F.col("length")).alias("end"))
     one = found.groupBy("row", "doc_id", "n_words").agg(
-        F.sort_array(F.collect_set(F.when(F.col("items").isNotNull(), F.struct("at", (F.col("at") + F.col("length")).alias("end"))))).alias("spans"),
+        F.sort_array(F.collect_set(F.when(F.col("items").isNotNull(), span))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     return one.select("doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), "items").withColumn(

@@ -72,6 +72,17 @@ def test_benchmark_passages_are_found_as_by_brute_force(spark, documents):
     assert decontamination.hits(documents(texts), benchmark.limit(0)).where("contaminated").isEmpty()
 
 
+@pytest.mark.parametrize("in_memory", [decontamination.IN_MEMORY, 0])
+def test_runs_with_equal_hashes_but_other_words_are_no_hits(spark, documents, monkeypatch, in_memory):
+    monkeypatch.setattr(decontamination, "IN_MEMORY", in_memory)
+    monkeypatch.setattr(decontamination, "word_hashes", lambda words: F.transform(words, lambda w: F.xxhash64(F.length(w))))
+    benchmark = spark.createDataFrame([("1", "red fox"), ("2", prose(1, 15))], "item_id string, text string")
+    got = {r.doc_id: r for r in decontamination.hits(documents({1: "a big dog", 2: "a Red fox", 3: prose(1, 14), 4: None}), benchmark).collect()}
+    assert {i: (r.n_words, r.n_hit, r["items"]) for i, r in got.items()} == {
+        1: (3, 0, []), 2: (3, 2, ["1"]), 3: (14, 14, ["2"]), 4: (0, 0, [])
+    }
+
+
 def luhn(digits):
     twice = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in twice) % 10 == 0
