@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import epoch_to_date, yes_no
+from stockwise.operators.spread import CROWD, spread_left_join
 from stockwise.policy import DEFAULT_POLICY, Policy
 
 LEDGER_COLUMNS = (
@@ -25,12 +26,13 @@ LEDGER_COLUMNS = (
 
 
 def procurement_ledger(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line: DataFrame,
-                       receipt: DataFrame, countries: Sequence[str]) -> DataFrame:
+                       receipt: DataFrame, countries: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Each request line with its request, orders, order lines and receipts.
 
     Left joins throughout, so a request without lines or orders still shows.
     An order attaches to every line of its request; order lines and receipts
-    then match on the order and the line's SKU.
+    then match on the order and the line's SKU. A SKU that one order repeats so
+    often that it yields more than ``crowd`` rows is shared by several tasks.
     """
     head = pr.where(F.col("country").isin(list(countries))).select(
         F.col("id").alias("_pr_key"),
@@ -46,27 +48,43 @@ def procurement_ledger(pr: DataFrame, pr_line: DataFrame, po: DataFrame, po_line
         F.col("reason").alias("pr_reason"),
         F.col("quantity").alias("pr_quantity"),
         "sourcing_status",
+        F.monotonically_increasing_id().alias("_line"),
     )
     orders = po.select(
         F.col("request_id").alias("pr_id"),
         "order_id",
         F.col("status").alias("po_status"),
         epoch_to_date("ctime").alias("po_date"),
+        F.monotonically_increasing_id().alias("_order"),
     )
-    order_lines = po_line.select("order_id", "sku_id", F.col("confirmed_quantity").alias("po_quantity"))
+    order_lines = po_line.select(
+        "order_id",
+        "sku_id",
+        F.col("confirmed_quantity").alias("po_quantity"),
+        F.monotonically_increasing_id().alias("_order_line"),
+    ).withColumn("_row", F.col("_order_line"))
     receipts = receipt.select(
         "order_id",
         "sku_id",
         epoch_to_date("inbound_time").alias("inbound_time"),
         F.col("quantity").alias("inbound_quantity"),
         "inbound_id",
+        F.monotonically_increasing_id().alias("_row"),
     )
-    joined = (
-        head.join(lines, "_pr_key", "left")
-        .join(orders, "pr_id", "left")
-        .join(order_lines, ["order_id", "sku_id"], "left")
-        .join(receipts, ["order_id", "sku_id"], "left")
+    key = ["order_id", "sku_id"]
+    ordered = (
+        head.select("_pr_key", "pr_id")
+        .join(pr_line.groupBy(F.col("pr_id").alias("_pr_key"), "sku_id").agg(F.count(F.lit(1)).alias("_lines")), "_pr_key")
+        .join(po.groupBy(F.col("request_id").alias("pr_id"), "order_id").agg(F.count(F.lit(1)).alias("_orders")), "pr_id")
+        .groupBy(*key)
+        .agg(F.sum(F.col("_lines") * F.col("_orders")).alias("n"))
+    )
+    confirmed = ordered.join(po_line.groupBy(*key).agg(F.count(F.lit(1)).alias("_p")), key, "left").select(
+        *key, (F.col("n") * F.coalesce("_p", F.lit(1))).alias("n")
     )
+    joined = head.join(lines, "_pr_key", "left").join(orders, "pr_id", "left")
+    joined = spread_left_join(joined, order_lines, key, ordered, ["_line", "_order"], ["_row"], crowd)
+    joined = spread_left_join(joined, receipts, key, confirmed, ["_line", "_order", "_order_line"], ["_row"], crowd)
     return joined.select(*LEDGER_COLUMNS)
 
 
