@@ -162,3 +162,35 @@ def test_action_lists_fill_missing_dates_as_published(spark, scratch):
     assert {k: r.last_purchasable_date for k, r in lists.items()} == {("oos_14_days_no_pr", "1_0"): ago(5), ("oos_14_days_no_pr", "2_0"): ago(5)}
     published = reports.backfill_purchasable_date(spark, root, countries=["MY"], out=scratch + "/o").where(F.col("as_of") == ago(1))
     assert rows(published, "sku_id")["2_0"].last_purchasable_date == ago(5)
+
+
+def plain_replay(days, usual, wait):
+    """The lowest point and its loss, one SKU, point and day at a time."""
+    for point in range(92):
+        stock, lost, coming = (point + 30) * usual, 0.0, []
+        for day, units in enumerate(days):
+            stock += 30 * usual * coming.count(day)
+            coming = [d for d in coming if d > day]
+            lost += max(units - stock, 0)
+            stock = max(stock - units, 0)
+            if stock + 30 * usual * len(coming) <= point * usual + 1e-6:
+                coming.append(day + wait)
+        if lost <= 0.05 * sum(days) + 1e-6:
+            return point, pytest.approx(lost)
+    return None, None
+
+
+def test_lowest_reorder_points(spark, scratch):
+    # 1_0 sells evenly; 2_0 sold twice as much until a month ago; 3_0 waits longest; 4_0 sells nothing; 5_0 was out of stock for a while.
+    core = sold("1_0", 84, 1, 4) + sold("2_0", 84, 31, 8) + sold("2_0", 30, 1, 4) + sold("3_0", 84, 1, 4) + sold("4_0", 84, 1, 0)
+    core += sold("5_0", 84, 50, 6) + sold("5_0", 49, 40, 0, real_sales="x") + sold("5_0", 35, 1, 3) + sold("6_0", 84, 31, 90) + sold("6_0", 30, 1, 1)
+    waits = {"1_0": 7.5, "2_0": 20.0, "3_0": 300.0, "4_0": 1.0, "5_0": None, "6_0": 5.0}
+    supply = [row for sku, lead in waits.items() for row in supplied(sku, 1, avg_lead_time=lead, stddev_lead_time=2.0)]
+    root = write_tables(spark, scratch + "/t", daily_core=core, supply_info=supply)
+    got = {k: (r.best_point, r.lost_units) for k, r in rows(planning.tuned_reorder_points(spark, root, ["MY"]), "sku_id").items()}
+    assert got == {
+        "1_0": plain_replay([4] * 84, 4, 11), "2_0": plain_replay([8] * 54 + [4] * 30, 4, 23), "3_0": plain_replay([4] * 84, 4, 303),
+        "4_0": (None, None), "5_0": plain_replay([6] * 35 + [3] * 49, 3, 3), "6_0": (None, None),
+    }
+    # Eight days of stock for ten days without an arrival lose 8 units, twice in 84 days: 16 of the 16.8 allowed.
+    assert got["1_0"] == (8, 16.0) and got["3_0"][0] > 40
