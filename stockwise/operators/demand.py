@@ -60,11 +60,24 @@ def daily_sales(core: DataFrame) -> DataFrame:
     the day is out of stock), day_row (the day's row with the largest be_stock:
     be_stock, l30d_forecast, category, shopid).
     """
-    oos = is_out_of_stock("real_sales")
-    counted = core.groupBy("country", "sku_id", "day", "sales", oos.alias("_oos")).agg(
+    return profile_of_counts(sales_counts(core))
+
+
+def sales_counts(core: DataFrame) -> DataFrame:
+    """How often each sales value occurs per (country, sku_id, day), out of stock or not, with its ``daily_sales`` day_row."""
+    return core.groupBy("country", "sku_id", "day", "sales", is_out_of_stock("real_sales").alias("_oos")).agg(
         F.count(F.lit(1)).alias("_c"),
         F.max(F.struct("be_stock", "l30d_forecast", "category", "shopid")).alias("_row"),
     )
+
+
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """``sales_counts`` of several sets of rows together, from the counts of each."""
+    return counts.groupBy("country", "sku_id", "day", "sales", "_oos").agg(F.sum("_c").alias("_c"), F.max("_row").alias("_row"))
+
+
+def profile_of_counts(counted: DataFrame) -> DataFrame:
+    """``daily_sales`` from the ``sales_counts`` of the same rows."""
     use = (~F.col("_oos")) & F.col("sales").isNotNull()
     return counted.groupBy("country", "sku_id", "day").agg(
         F.coalesce(F.sum(F.when(use, F.col("_c"))), F.lit(0)).cast("bigint").alias("n"),

@@ -166,8 +166,9 @@ def _any(c: Column) -> Column:
     return F.coalesce(F.max(c), F.lit(False))
 
 
-def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per (country, sku_id, as_of): every ledger fact the snapshot needs.
+def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy = DEFAULT_POLICY,
+                  by: Sequence[str] = ("country", "sku_id")) -> DataFrame:
+    """Per (country, sku_id, as_of), or other columns than the first two: every ledger fact the snapshot needs.
 
     Columns: pr_in_progress, po_in_progress, pr_generated, po_generated,
     pr_creation_date, last_pr_id, incoming_stock, po_creation_date,
@@ -191,7 +192,7 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
         dates,
         F.least(F.col("pr_date"), F.col("po_date")),
     )
-    agg = rows.groupBy("country", "sku_id", "as_of").agg(
+    agg = rows.groupBy(*by, "as_of").agg(
         _any(po_busy).alias("_po_busy"),
         _any(pr_busy).alias("_pr_busy"),
         _any(po_gen).alias("_po_gen"),
@@ -202,7 +203,7 @@ def request_facts(ledger: DataFrame, dates: Sequence[dt.date], policy: Policy =
         F.max(F.when(is_["received"] & before, F.col("inbound_time"))).alias("last_inbound_date"),
         _any(is_["cancelled"] & within("pr_date", policy.cancelled_days - 1)).alias("_cancelled"),
     )
-    return _fact_columns(agg)
+    return _fact_columns(agg, by)
 
 
 REQUEST = ("pr_date", "pr_id", "pr_quantity")
@@ -233,10 +234,9 @@ def _row_tests(ledger: DataFrame, policy: Policy) -> dict[str, Column]:
     }
 
 
-def _fact_columns(agg: DataFrame) -> DataFrame:
+def _fact_columns(agg: DataFrame, by: Sequence[str] = ("country", "sku_id")) -> DataFrame:
     return agg.select(
-        "country",
-        "sku_id",
+        *by,
         "as_of",
         yes_no(F.col("_pr_busy") | F.col("_po_busy")).alias("pr_in_progress"),
         yes_no(F.col("_po_busy")).alias("po_in_progress"),

@@ -121,6 +121,12 @@ def status(spark: SparkSession, path: str):
     return found[0] if found else None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, on any store that Spark reads; none if it doesn't exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*"))
+    return [found.getPath().getName() for found in where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where) or []]
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a source table under a folder of Parquet tables."""
     plain = os.path.join(root, f"{name}.parquet")

@@ -1,10 +1,10 @@
 """Request and order progress flags kept current as ledger rows stream in.
 
-The five purchasing tables arrive as streams, in any order and batch size.
-Each batch is staged, the SKUs whose ledger rows it touches are found by
-request and order ids, and only those SKUs' flags are recomputed from the
-staged ledger and appended as a new version. The current flags are the
-newest version per SKU.
+The five purchasing tables arrive as streams, in any order and batch size. The
+state holds their distinct rows, found by each id that joins them. A batch looks
+up the requests that its rows belong to, rebuilds the ledger of these requests
+alone, and replaces their flags per request and SKU. A SKU's flag is set if it
+is set for one of its requests.
 """
 
 from __future__ import annotations
@@ -12,68 +12,78 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import ledger as ledger_ops
 from stockwise.plans import storage
-from stockwise.plans.inputs import RunInputs
-from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_RUN_DATE
-from stockwise.streaming.staging import latest_versions, run_staged_stream, write_version
+from stockwise.policy import DEFAULT_COUNTRIES, DEFAULT_POLICY, DEFAULT_RUN_DATE
+from stockwise.sources.tables import SCHEMAS
+from stockwise.streaming.merged import BUCKETS, MergedTable
+from stockwise.streaming.staging import run_stream
 
-LEDGER_TABLES = ("purchase_request", "purchase_request_sku", "purchase_order", "purchase_order_sku", "inbound_sku")
+# The ids by which rows of each table are looked up.
+LOOKUPS = {
+    "purchase_request": ("id", "request_id"),
+    "purchase_request_sku": ("pr_id",),
+    "purchase_order": ("order_id", "request_id"),
+    "purchase_order_sku": ("order_id",),
+    "inbound_sku": ("order_id",),
+}
 FLAGS = ("pr_in_progress", "po_in_progress", "pr_generated", "po_generated")
-RESULT_SCHEMA = (
-    "country string, sku_id string, pr_in_progress string, po_in_progress string, "
-    "pr_generated string, po_generated string, version bigint"
-)
+REQUEST = ("country", "sku_id", "pr_id")
+RESULTS = ", ".join(f"{c} string" for c in (*REQUEST, *FLAGS)) + ", batch bigint"
 
 
-def touched_skus(ledger: DataFrame, staged_requests: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
-    """(country, sku_id) of ledger rows that share a request or an order with the batch's rows."""
-    request_ids = []
-    if "purchase_request" in arrived:
-        request_ids.append(arrived["purchase_request"].select(F.col("request_id").alias("pr_id")))
-    if "purchase_request_sku" in arrived:
-        heads = staged_requests.select(F.col("id").alias("_k"), F.col("request_id").alias("pr_id"))
-        keys = arrived["purchase_request_sku"].select(F.col("pr_id").alias("_k")).distinct()
-        request_ids.append(heads.join(keys, "_k", "left_semi").select("pr_id"))
-    if "purchase_order" in arrived:
-        request_ids.append(arrived["purchase_order"].select(F.col("request_id").alias("pr_id")))
-    order_ids = [arrived[t].select("order_id") for t in ("purchase_order_sku", "inbound_sku") if t in arrived]
-    parts = []
-    if request_ids:
-        ids = request_ids[0]
-        for extra in request_ids[1:]:
-            ids = ids.unionByName(extra)
-        parts.append(ledger.join(ids.distinct(), "pr_id", "left_semi"))
-    if order_ids:
-        ids = order_ids[0]
-        for extra in order_ids[1:]:
-            ids = ids.unionByName(extra)
-        parts.append(ledger.join(ids.distinct(), "order_id", "left_semi"))
-    hit = parts[0]
-    for extra in parts[1:]:
-        hit = hit.unionByName(extra)
-    return hit.where(F.col("sku_id").isNotNull()).select("country", "sku_id").distinct()
+def newest(results: DataFrame) -> DataFrame:
+    values = F.max_by(F.struct(*FLAGS), "batch")
+    return results.groupBy(*REQUEST).agg(values.alias("_v"), F.max("batch").alias("batch")).select(*REQUEST, "_v.*", "batch")
 
 
 def streaming_open_supply(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                           run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None,
-                          files_per_trigger: int = 1) -> DataFrame:
-    """Run the ledger streams to the end of the available input and return the current flags."""
+                          files_per_trigger: int = 1, buckets: int = BUCKETS) -> DataFrame:
+    """Run the ledger streams to the end of the available input and return the current flags.
+
+    ``buckets`` sets how finely the state is cut by id; keep it for the life of a state.
+    """
     d = run_date - dt.timedelta(days=1)
-    state = os.path.join(storage.run_folder(spark, root, out), "streaming", "open_supply", run_date.isoformat())
-    results = os.path.join(state, "results")
+    state = os.path.join(storage.run_folder(spark, root, out), "streaming", "request_flags", run_date.isoformat())
+    tables = {
+        (name, key): MergedTable(
+            spark, os.path.join(state, f"{name}-by-{key}"), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name]),
+            [key], DataFrame.distinct, buckets,
+        )
+        for name, keys in LOOKUPS.items() for key in keys
+    }
+    results = MergedTable(spark, os.path.join(state, "results"), RESULTS, REQUEST, newest, buckets)
+
+    def handle(arrived: dict[str, DataFrame], batch: int) -> None:
+        for (name, _), table in tables.items():
+            table.add(arrived[name], batch)
+
+        def found(name: str, key: str, ids: DataFrame) -> DataFrame:
+            return tables[name, key].of(ids, batch)
 
-    def handle(spark: SparkSession, staged: str, arrived: dict[str, DataFrame], batch_id: int) -> None:
-        inp = RunInputs(spark, staged, countries, run_date, allow_missing=True)
-        ledger = inp.facts_ledger
-        skus = touched_skus(ledger, inp.raw("purchase_request"), arrived)
-        facts = ledger_ops.request_facts(ledger.join(skus, ["country", "sku_id"], "left_semi"), [d], inp.policy)
-        flags = ledger_ops.attach_request_facts(skus.withColumn("as_of", F.lit(d)), facts)
-        write_version(flags.select("country", "sku_id", *FLAGS), results, batch_id)
+        of_lines = found("purchase_request", "id", arrived["purchase_request_sku"].select(F.col("pr_id").alias("id")))
+        order_ids = arrived["purchase_order_sku"].select("order_id").union(arrived["inbound_sku"].select("order_id"))
+        touched = reduce(DataFrame.union, [rows.select("request_id") for rows in (
+            arrived["purchase_request"], arrived["purchase_order"], of_lines, found("purchase_order", "order_id", order_ids)
+        )])
+        touched = storage.saved(touched.distinct())
+        requests = found("purchase_request", "request_id", touched)
+        orders = found("purchase_order", "request_id", touched)
+        facts = ledger_ops.procurement_facts(
+            requests, found("purchase_request_sku", "pr_id", requests.select(F.col("id").alias("pr_id"))),
+            orders, found("purchase_order_sku", "order_id", orders), found("inbound_sku", "order_id", orders), countries,
+        ).where(F.col("sku_id").isNotNull())
+        flags = ledger_ops.request_facts(facts, [d], DEFAULT_POLICY, by=REQUEST).select(*REQUEST, *FLAGS)
+        # Requests made later have no flags yet, but their SKUs are listed.
+        listed = facts.select(*REQUEST).distinct().select("*", *[F.lit("n").alias(f) for f in FLAGS])
+        flags = flags.union(listed).groupBy(*REQUEST).agg(*[F.max(f).alias(f) for f in FLAGS])
+        results.add(flags.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
-    run_staged_stream(spark, root, LEDGER_TABLES, state, handle, files_per_trigger)
-    return latest_versions(spark, results, ["country", "sku_id"], RESULT_SCHEMA)
+    run_stream(spark, root, tuple(LOOKUPS), state, handle, files_per_trigger)
+    return results.rows().groupBy("country", "sku_id").agg(*[F.max(f).alias(f) for f in FLAGS])

@@ -14,6 +14,7 @@ from stockwise.plans.inputs import RunInputs
 from stockwise.sources.csv import read_csv_extract, write_csv_extract
 from stockwise.sources.tables import SCHEMAS
 from stockwise.streaming import daily_demand, open_supply
+from world import purchase, together, write_tables
 
 
 def test_csv_round_trip_keeps_nulls_quotes_and_text(spark, scratch):
@@ -163,3 +164,19 @@ def test_streamed_flags_equal_batch_with_out_of_order_tables(spark, sf0001, scra
         keys.withColumn("as_of", F.lit(inp.yesterday)), ledger_ops.request_facts(inp.ledger, [inp.yesterday])
     ).select("country", "sku_id", *open_supply.FLAGS)
     assert got.exceptAll(facts).count() == 0 and facts.exceptAll(got).count() == 0
+
+
+def test_a_late_receipt_ends_the_progress_of_its_order_alone(spark, scratch):
+    both = together(purchase(1, "a", 9, ordered=5), purchase(2, "a", 30, ordered=28), purchase(3, "b", 4), purchase(4, "c", -3))
+    src = write_tables(spark, os.path.join(scratch, "src"), **both)
+
+    def flags():
+        got = open_supply.streaming_open_supply(spark, src, out=os.path.join(scratch, "out"), buckets=4)
+        return {r.sku_id: "".join(r[f] for f in open_supply.FLAGS) for r in got.collect()}
+
+    assert flags() == {"a": "yyyy", "b": "ynyn", "c": "nnnn"}
+    # The stream stops, a receipt arrives, and the stream goes on.
+    receipt = purchase(1, "a", 9, received=2, got=10)["inbound_sku"][0]
+    rows = spark.createDataFrame([tuple(receipt.get(c) for c in SCHEMAS["inbound_sku"].fieldNames())], SCHEMAS["inbound_sku"])
+    rows.write.mode("append").parquet(os.path.join(src, "inbound_sku"))
+    assert flags() == {"a": "nnyy", "b": "ynyn", "c": "nnnn"}
