@@ -38,9 +38,12 @@ def day_end(day: dt.date) -> int:
     return ((day - dt.date(1970, 1, 1)).days + 1) * 86400
 
 
+OUT_OF_STOCK = "x"  # stands in place of a day's sales
+
+
 def is_out_of_stock(real_sales: str | Column = "real_sales") -> Column:
     """Out of stock is exactly the marker 'x'; null and any other text is purchasable."""
-    return F.coalesce(col(real_sales) == F.lit("x"), F.lit(False))
+    return F.coalesce(col(real_sales) == F.lit(OUT_OF_STOCK), F.lit(False))
 
 
 def yes_no(flag: Column, yes: str = "y", no: str = "n") -> Column:

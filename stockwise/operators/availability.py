@@ -101,6 +101,21 @@ def oos_before_window(core: DataFrame, before: dt.date) -> DataFrame:
     )
 
 
+def stock_history(profile: DataFrame, before: dt.date, yesterday: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per SKU, from one pass over the per-day profile of ``demand.daily_sales``: first_onset (the earliest of
+    ``stockout_onsets``), previous_date_oos (``oos_before_window``) and total_90d_sales (``demand.sales_90d``)."""
+    day = F.col("day")
+    recent = day >= F.lit(yesterday - dt.timedelta(days=policy.onset_days - 1))
+    sold_before = F.lag(F.when(recent, F.col("ends_sold"))).over(Window.partitionBy("country", "sku_id").orderBy("day"))
+    onset = recent & F.col("oos") & F.coalesce("after_sales", "_sold_before", F.lit(False))
+    counted = day.between(F.lit(yesterday - dt.timedelta(days=policy.sales_total_days - 1)), F.lit(yesterday))
+    return profile.withColumn("_sold_before", sold_before).groupBy("country", "sku_id").agg(
+        F.min(F.when(onset, day)).alias("first_onset"),
+        F.max(F.when(day < F.lit(before), F.struct("day", "oos")))["oos"].cast("int").alias("previous_date_oos"),
+        F.sum(F.when(counted, F.col("units"))).alias("total_90d_sales"),
+    )
+
+
 def coverage_on_date(core: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Days of cover by the stored 30-day forecast per (country, sku_id, day).
 

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwise.functions.columns import is_out_of_stock
+from stockwise.functions.columns import OUT_OF_STOCK, is_out_of_stock
 from stockwise.policy import DEFAULT_POLICY, Policy
 
 EXACT = "decimal(38,0)"
@@ -58,7 +58,10 @@ def daily_sales(core: DataFrame) -> DataFrame:
     purchasable values and their counts), day_sales (largest sales of the day,
     any row), purchasable (a row of the day is not out of stock), oos (a row of
     the day is out of stock), day_row (the day's row with the largest be_stock:
-    be_stock, l30d_forecast, category, shopid).
+    be_stock, l30d_forecast, category, shopid), units (all units sold, flash sales
+    and stock-out rows included), after_sales (a recorded value comes before the
+    day's stock-out marker; null if that depends on the day before), ends_sold (the
+    day's last value is recorded and no marker). Values of a day are in text order.
     """
     return profile_of_counts(sales_counts(core))
 
@@ -67,13 +70,19 @@ def sales_counts(core: DataFrame) -> DataFrame:
     """How often each sales value occurs per (country, sku_id, day), out of stock or not, with its ``daily_sales`` day_row."""
     return core.groupBy("country", "sku_id", "day", "sales", is_out_of_stock("real_sales").alias("_oos")).agg(
         F.count(F.lit(1)).alias("_c"),
+        F.sum("flash_sales").alias("_flash"),
         F.max(F.struct("be_stock", "l30d_forecast", "category", "shopid")).alias("_row"),
+        F.max(F.col("real_sales").isNull()).alias("_blank"),
+        F.max(F.col("real_sales") < OUT_OF_STOCK).alias("_below"),
+        F.max(F.col("real_sales") > OUT_OF_STOCK).alias("_above"),
     )
 
 
 def merged_counts(counts: DataFrame) -> DataFrame:
     """``sales_counts`` of several sets of rows together, from the counts of each."""
-    return counts.groupBy("country", "sku_id", "day", "sales", "_oos").agg(F.sum("_c").alias("_c"), F.max("_row").alias("_row"))
+    return counts.groupBy("country", "sku_id", "day", "sales", "_oos").agg(
+        *[F.sum(c).alias(c) for c in ("_c", "_flash")], *[F.max(c).alias(c) for c in ("_row", "_blank", "_below", "_above")]
+    )
 
 
 def profile_of_counts(counted: DataFrame) -> DataFrame:
@@ -90,6 +99,9 @@ def profile_of_counts(counted: DataFrame) -> DataFrame:
         F.max(~F.col("_oos")).alias("purchasable"),
         F.max(F.col("_oos")).alias("oos"),
         F.max("_row").alias("day_row"),
+        (F.coalesce(F.sum(F.col("sales") * F.col("_c")), F.lit(0)) + F.coalesce(F.sum("_flash"), F.lit(0))).alias("units"),
+        F.when(F.max("_below"), True).when(F.max("_blank"), False).alias("after_sales"),
+        F.coalesce(F.max("_above") | (F.max("_below") & ~F.max("_oos")), F.lit(False)).alias("ends_sold"),
     )
 
 

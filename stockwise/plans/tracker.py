@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.columns import coverage_days
@@ -115,20 +115,23 @@ def tracker_skus(inp: RunInputs, w4: DataFrame) -> DataFrame:
     return w4.join(active, ["country", "sku_id"], "left_semi")
 
 
+def stock_history(inp: RunInputs) -> DataFrame:
+    dates = report_dates(inp.run_date)
+    return availability.stock_history(inp.profile, dates["W4"], dates["Y"], inp.policy)
+
+
 def days_to_stockout(inp: RunInputs, tracked: DataFrame, purch_y: DataFrame) -> DataFrame:
     """Days from W4 to the first stock-out, for W4 'yes' SKUs out of stock yesterday."""
-    dates = report_dates(inp.run_date)
-    onsets = availability.stockout_onsets(inp.core, dates["Y"], inp.policy).groupBy("country", "sku_id").agg(
-        F.min("onset_day").alias("_first")
-    )
     frame = tracked.select("country", "sku_id", "reorder_recommendation").join(
         purch_y, ["country", "sku_id"], "left"
-    ).join(onsets, ["country", "sku_id"], "left")
-    ok = (F.col("reorder_recommendation") == "yes") & (F.col("purchasable_today") == "n") & F.col("_first").isNotNull()
-    return frame.select(
-        "country", "sku_id",
-        F.when(ok, F.greatest(F.datediff("_first", F.lit(dates["W4"])), F.lit(0))).alias("rop_to_oos"),
-    )
+    ).join(stock_history(inp), ["country", "sku_id"], "left")
+    return frame.select("country", "sku_id", rop_to_oos(inp))
+
+
+def rop_to_oos(inp: RunInputs) -> Column:
+    ok = (F.col("reorder_recommendation") == "yes") & (F.col("purchasable_today") == "n") & F.col("first_onset").isNotNull()
+    days = F.datediff("first_onset", F.lit(report_dates(inp.run_date)["W4"]))
+    return F.when(ok, F.greatest(days, F.lit(0))).alias("rop_to_oos")
 
 
 def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
@@ -160,17 +163,15 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
     frame = (
         tracked
         .join(purch_y, ["country", "sku_id"], "left")
-        .join(days_to_stockout(inp, tracked, purch_y.select("country", "sku_id", "purchasable_today")),
-              ["country", "sku_id"], "left")
         .join(followed, ["country", "sku_id"], "left")
-        .join(availability.oos_before_window(inp.core, dates["W4"]), ["country", "sku_id"], "left")
+        .join(stock_history(inp), ["country", "sku_id"], "left")
         .join(facts_y, ["country", "sku_id"], "left")
-        .join(demand.sales_90d(inp.core, dates["Y"], p), ["country", "sku_id"], "left")
     )
     return frame.select(
         *[
             F.col("purchasable_today").alias("purchasable") if c == "purchasable"
             else F.coalesce(F.col(c), F.lit("no")).alias(c) if c == "cancelled_pr_po"
+            else rop_to_oos(inp) if c == "rop_to_oos"
             else F.col(c)
             for c in TRACKER_COLUMNS
         ]

@@ -25,8 +25,8 @@ from stockwise.streaming.staging import run_stream
 
 SKU = ("country", "sku_id")
 COUNTS = (
-    "country string, sku_id string, day date, sales bigint, _oos boolean, _c bigint, "
-    "_row struct<be_stock:bigint,l30d_forecast:double,category:string,shopid:bigint>"
+    "country string, sku_id string, day date, sales bigint, _oos boolean, _c bigint, _flash bigint, "
+    "_row struct<be_stock:bigint,l30d_forecast:double,category:string,shopid:bigint>, _blank boolean, _below boolean, _above boolean"
 )
 RESULTS = "country string, sku_id string, l30d_adis double, vol_days_sales double, batch bigint"
 

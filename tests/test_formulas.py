@@ -1,6 +1,7 @@
 """Worked cases of the decision formulas and windows, on small hand-built rows."""
 
 import datetime as dt
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -289,13 +290,30 @@ def test_eight_week_demand_of_old_snapshots_uses_earlier_readings_only(spark):
 def test_days_to_stockout_is_null_without_a_stockout(spark):
     stocked = core_rows(spark, [3] * 40, sku="1_0")
     emptied = core_rows(spark, [3] * 40, sku="2_0", real=["3"] * 30 + ["x"] * 10)
-    inp = SimpleNamespace(run_date=D + dt.timedelta(days=1), core=stocked.unionByName(emptied), policy=DEFAULT_POLICY)
+    inp = SimpleNamespace(run_date=D + dt.timedelta(days=1), profile=demand.daily_sales(stocked.unionByName(emptied)), policy=DEFAULT_POLICY)
     tracked = spark.createDataFrame([("MY", "1_0", "yes"), ("MY", "2_0", "yes")], "country string, sku_id string, reorder_recommendation string")
     empty = tracked.select("country", "sku_id", F.lit("n").alias("purchasable_today"))
     got = {r.sku_id: r.rop_to_oos for r in tracker.days_to_stockout(inp, tracked, empty).collect()}
     assert got == {"1_0": None, "2_0": 18}  # out of stock from 22 May, 18 days after 4 May
 
 
+def test_stock_history_equals_the_facts_from_daily_rows(spark):
+    rng, before = random.Random(5), D - dt.timedelta(days=27)
+    rows = [
+        ("MY", str(rng.randint(0, 60)), D - dt.timedelta(days=rng.choice([rng.randint(0, 95), rng.randint(0, 30)])),
+         rng.choice([None, 0, 3]), rng.choice([None, 2]), rng.choice([None, "0", "3", "x", "x", "y"]), 1, 1.0, "c", 1)
+        for _ in range(1500)
+    ]
+    core = spark.createDataFrame(rows, "country string, sku_id string, day date, sales bigint, flash_sales bigint, real_sales string, "
+                                       "be_stock bigint, l30d_forecast double, category string, shopid bigint")
+    key = ["country", "sku_id"]
+    onsets = availability.stockout_onsets(core, D).groupBy(*key).agg(F.min("onset_day").alias("first_onset"))
+    want = onsets.join(availability.oos_before_window(core, before), key, "full").join(demand.sales_90d(core, D), key, "full")
+    got = availability.stock_history(demand.daily_sales(core), before, D)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert want.where("first_onset IS NOT NULL").count() > 20
+
+
 def test_a_receipt_without_a_quantity_counts_but_an_empty_one_does_not(spark):
     day = D - dt.timedelta(days=9)
     row = lambda sku, received: ledger_row(sku, day, pr_status=4, po_date=day, po_status=3, inbound=D, order_id="O", received=received, inbound_id="I")
