@@ -10,7 +10,8 @@ hash of the same length instead.
 Numbers are validated first: a row of digits that fails the card checksum or an
 address with a part over 255 stays. A card number may stand beside other numbers,
 such as its security code: if a row of digits isn't valid as a whole, the valid numbers
-in it that start and end at its blanks or hyphens are replaced.
+in it that start and end at its blanks or hyphens are replaced. With dots, it is found in
+the groups in which cards are printed.
 
 Phone numbers are found with a country code in any grouping, as area and number
 like (555) 123-4567, and with a leading zero in two groups or more. Dates are
@@ -46,7 +47,8 @@ OTHER = "|".join((DATE, SOCIAL, AREA_PHONE))  # may follow another number after
 WORLD_PHONE = rf"(?<![\w+])\+[1-9](?:(?:[ ./()-](?!{OTHER})){{0,3}}\d){{6,14}}(?!\d)"
 COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)"  # its code, at the start of the digits
 CARD = rf"(?<!\d)\d(?:(?:[ -](?!{OTHER}))?\d){{12,}}+"  # and the numbers beside it
-ANY = "|".join((EMAIL, LONG_PHONE, WORLD_PHONE, ADDRESS, DATE, SOCIAL, AREA_PHONE, ZERO_PHONE, SECRET, CARD))
+DOTTED_CARD = r"(?<![\d.])\d{4}\.(?:\d{4}\.\d{4}\.\d{4}|\d{6}\.\d{5})(?!\d|\.\d)"
+ANY = "|".join((EMAIL, LONG_PHONE, WORLD_PHONE, ADDRESS, DATE, SOCIAL, AREA_PHONE, ZERO_PHONE, SECRET, DOTTED_CARD, CARD))
 
 
 def keyed_hex(key: Column, *parts: Column) -> Column:

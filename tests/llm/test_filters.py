@@ -109,13 +109,15 @@ def test_cards_beside_other_numbers_are_replaced(documents):
     # All values are made up for the test.
     card, other = "4111 1111 1111 1111", "4539148803436467"
     texts = {0: card, 1: f"{card} 123", 2: f"{card} 12/27", 3: f"12 {card.replace(' ', '')}", 4: f"77 1234 {card}-9", 5: f"{card} {other}",
-             6: f"{card} 1990-02-28", 7: "1 2 3 4 5 6 7 8 9 " * 2000, 8: other}
+             6: f"{card} 1990-02-28", 7: "1 2 3 4 5 6 7 8 9 " * 2000, 8: other,
+             9: f"pay {card.replace(' ', '.')}.", 10: "4111.1111.1111.1112"}
     got = {r.doc_id: r for r in pseudonyms.pseudonymise(documents(texts), "key").collect()}
     new, new_other = got[0].text, got[8].text
     assert luhn(new.replace(" ", "")) and new != card
     assert [got[i].text for i in range(1, 6)] == [f"{new} 123", f"{new} 12/27", f"12 {new.replace(' ', '')}", f"77 1234 {new}-9", f"{new} {new_other}"]
     assert got[6].text.startswith(f"{new} ") and "1990-02-28" not in got[6].text and got[7].text == texts[7]
-    assert [got[i].n_replaced for i in range(9)] == [1, 1, 1, 1, 1, 2, 2, 0, 1]
+    assert got[9].text == f"pay {new.replace(' ', '.')}." and got[10].text == texts[10]
+    assert [got[i].n_replaced for i in range(10)] == [1, 1, 1, 1, 1, 2, 2, 0, 1, 1]
 
 
 @pytest.fixture(scope="module")
