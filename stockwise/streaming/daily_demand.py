@@ -42,7 +42,7 @@ def latest_day(supply: DataFrame) -> DataFrame:
 
 def streaming_daily_demand(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                            run_date: dt.date = DEFAULT_RUN_DATE, out: str | None = None,
-                           files_per_trigger: int = 1, buckets: int = BUCKETS) -> DataFrame:
+                           files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Run the daily streams to the end of the available input; return demand at T-1 per listed SKU.
 
     ``buckets`` sets how finely the state is cut by SKU; keep it for the life of a state.

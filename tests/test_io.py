@@ -14,7 +14,7 @@ from stockwise.plans.inputs import RunInputs
 from stockwise.sources.csv import read_csv_extract, write_csv_extract
 from stockwise.sources.tables import SCHEMAS
 from stockwise.streaming import daily_demand, open_supply
-from world import purchase, together, write_tables
+from world import purchase, sold, supplied, together, write_tables
 
 
 def test_csv_round_trip_keeps_nulls_quotes_and_text(spark, scratch):
@@ -141,14 +141,14 @@ def test_streamed_demand_equals_batch_with_late_rows(spark, sf0001, scratch):
     # Daily rows arrive newest first, so earlier days come late.
     _split_table(sf0001, src, "daily_core", 3, reverse=True)
     _split_table(sf0001, src, "supply_info", 2)
-    got = daily_demand.streaming_daily_demand(spark, src, out=os.path.join(scratch, "out"))
+    got = daily_demand.streaming_daily_demand(spark, src, out=os.path.join(scratch, "out"), files_per_trigger=1)
     want = jobs.trimmed_demand(spark, sf0001).join(jobs.demand_volatility(spark, sf0001), ["country", "sku_id"])
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # A restart finds nothing new and keeps the same answer.
     again = daily_demand.streaming_daily_demand(spark, src, out=os.path.join(scratch, "out"))
     assert again.exceptAll(want).count() == 0
     # Paths may be URIs.
-    by_uri = daily_demand.streaming_daily_demand(spark, f"file://{src}", out=f"file://{scratch}/uri")
+    by_uri = daily_demand.streaming_daily_demand(spark, f"file://{src}", out=f"file://{scratch}/uri", files_per_trigger=1)
     assert by_uri.exceptAll(want).count() == 0 and want.exceptAll(by_uri).count() == 0
 
 
@@ -157,7 +157,7 @@ def test_streamed_flags_equal_batch_with_out_of_order_tables(spark, sf0001, scra
     for name, parts in (("purchase_request", 2), ("purchase_request_sku", 3), ("purchase_order", 2),
                         ("purchase_order_sku", 1), ("inbound_sku", 2)):
         _split_table(sf0001, src, name, parts)
-    got = open_supply.streaming_open_supply(spark, src, out=os.path.join(scratch, "out"))
+    got = open_supply.streaming_open_supply(spark, src, out=os.path.join(scratch, "out"), files_per_trigger=1)
     inp = RunInputs(spark, sf0001)
     keys = inp.ledger.where(F.col("sku_id").isNotNull()).select("country", "sku_id").distinct()
     facts = ledger_ops.attach_request_facts(
@@ -180,3 +180,15 @@ def test_a_late_receipt_ends_the_progress_of_its_order_alone(spark, scratch):
     rows = spark.createDataFrame([tuple(receipt.get(c) for c in SCHEMAS["inbound_sku"].fieldNames())], SCHEMAS["inbound_sku"])
     rows.write.mode("append").parquet(os.path.join(src, "inbound_sku"))
     assert flags() == {"a": "nnyy", "b": "ynyn", "c": "nnnn"}
+
+
+def test_many_small_files_arrive_in_one_batch(spark, scratch):
+    src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 10, 1), supply_info=supplied("a", 1))
+    for more in range(3):
+        rows = spark.read.parquet(os.path.join(src, "daily_core")).limit(0)
+        extra = spark.createDataFrame([tuple({"country": "MY", **r}.get(c) for c in rows.columns) for r in sold(f"b{more}", 5, 1)], rows.schema)
+        extra.coalesce(1).write.mode("append").parquet(os.path.join(src, "daily_core"))
+    got = daily_demand.streaming_daily_demand(spark, src, out=os.path.join(scratch, "out"), buckets=2)
+    assert {r.sku_id: r.l30d_adis for r in got.collect()} == {"a": 10.0, "b0": 10.0, "b1": 10.0, "b2": 10.0}
+    commits = [f for _, _, files in os.walk(os.path.join(scratch, "out")) for f in files if f.isdigit()]
+    assert set(commits) == {"0"}
