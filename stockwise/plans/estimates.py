@@ -30,7 +30,7 @@ def demand_examples(inp: RunInputs) -> DataFrame:
     The target is the mean of purchasable sales over the following 30 days
     (null when none is observed yet).
     """
-    profile = demand.daily_sales(inp.core)
+    profile = inp.profile
     trimmed = demand.sales_windows(
         profile, profile.select("country", "sku_id", F.col("day").alias("as_of")), inp.policy
     ).select("country", "sku_id", F.col("as_of").alias("day"), F.col("l30d_adis").alias("trimmed_30d"))
@@ -91,13 +91,13 @@ def apply_blend(examples: DataFrame, coefs: DataFrame) -> DataFrame:
 def forecast_l30d_demand(spark: SparkSession, root: str, countries: Sequence[str] = DEFAULT_COUNTRIES,
                          run_date: dt.date = DEFAULT_RUN_DATE, as_of: dt.date | None = None) -> DataFrame:
     """Per SKU listed on d: the learned 30-day daily demand forecast next to the stored one."""
-    inp = RunInputs(spark, root, countries, run_date)
+    inp = RunInputs(spark, root, countries, run_date).materialized()
     d = as_of or inp.yesterday
-    examples = demand_examples(inp)
+    examples = inp.kept(demand_examples(inp))  # read to fit and to forecast
     coefs = fit_blend(examples.where(F.col("day") < F.lit(d - dt.timedelta(days=30))))
     scored = apply_blend(examples.where(F.col("day") == F.lit(d)), coefs)
-    stored = inp.core.where(F.col("day") == F.lit(d)).groupBy("country", "sku_id").agg(
-        F.max(F.struct("be_stock", "l30d_forecast"))["l30d_forecast"].alias("stored_l30d_forecast")
+    stored = inp.profile.where(F.col("day") == F.lit(d)).select(
+        "country", "sku_id", F.col("day_row.l30d_forecast").alias("stored_l30d_forecast")
     )
     return scored.join(stored, ["country", "sku_id"], "left").select(
         "country", "sku_id", F.col("day").alias("as_of"), F.col("forecast").alias("l30d_forecast"),

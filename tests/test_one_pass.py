@@ -1,10 +1,12 @@
 """Snapshots do their work in one pass, however many days there are."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from stockwise.operators import demand
-from stockwise.plans import reports, storage
-from world import ago
+from stockwise.plans import estimates, reports, storage
+from world import ago, sold, supplied, write_tables
 
 
 def test_earlier_decisions_are_found_without_joining_the_snapshot_to_itself(spark):
@@ -41,3 +43,11 @@ def test_trimmed_mean_is_exact_at_the_limit_and_for_large_values(spark):
     frame = spark.createDataFrame(rows, "k string, vals array<struct<v:bigint,c:bigint>>, n bigint, s bigint, ss bigint")
     got = frame.select("k", demand.trimmed_mean(*map(F.col, ("vals", "n", "s", "ss"))).alias("m")).collect()
     assert {r.k: r.m for r in got} == {k: want for k, (_, want) in cases.items()}
+
+
+def test_forecast_reads_its_examples_from_a_table(spark, scratch):
+    src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 90, 1), supply_info=supplied("a", 1))
+    got = estimates.forecast_l30d_demand(spark, src)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+    row = got.first()
+    assert (row.trimmed_30d, row.mean_7d, row.mean_30d) == (10.0, 10.0, 10.0) and abs(row.l30d_forecast - 10) < 0.01
