@@ -119,9 +119,11 @@ def approx_lead_time_quantiles(receipts: DataFrame, accuracy: int = 10000) -> Da
 def approx_distinct_active_skus(core: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (country, day): approximate purchasable SKUs (HyperLogLog++) and exact listed SKUs."""
     purchasable = ~F.coalesce(F.col("real_sales") == F.lit("x"), F.lit(False))
-    return core.groupBy("country", "day").agg(
-        F.approx_count_distinct(F.when(purchasable, F.col("sku_id")), rsd).alias("purchasable_skus"),
-        F.count_distinct("sku_id").alias("listed_skus"),
+    # One row a SKU first: counted together, the exact count would give every SKU a sketch of its own.
+    skus = core.groupBy("country", "day", "sku_id").agg(F.max(purchasable).alias("_purchasable"))
+    return skus.groupBy("country", "day").agg(
+        F.approx_count_distinct(F.when(F.col("_purchasable"), F.col("sku_id")), rsd).alias("purchasable_skus"),
+        F.count("sku_id").alias("listed_skus"),
     )
 
 

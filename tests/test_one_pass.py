@@ -1,10 +1,11 @@
 """Snapshots do their work in one pass, however many days there are."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from stockwise.operators import demand
+from stockwise.operators import demand, summaries
 from stockwise.plans import estimates, reports, storage
 from world import ago, sold, supplied, write_tables
 
@@ -45,6 +46,14 @@ def test_trimmed_mean_is_exact_at_the_limit_and_for_large_values(spark):
     assert {r.k: r.m for r in got} == {k: want for k, (_, want) in cases.items()}
 
 
+def test_skus_are_counted_without_a_sketch_for_each(spark):
+    rows = [("MY", ago(1), "a", "x"), ("MY", ago(1), "a", "3"), ("MY", ago(1), "b", "x"), ("MY", ago(1), "c", None), ("MY", ago(2), "b", "x")]
+    got = summaries.approx_distinct_active_skus(spark.createDataFrame(rows, "country string, day date, sku_id string, real_sales string"))
+    assert {r.day: (r.purchasable_skus, r.listed_skus) for r in got.collect()} == {ago(1): (2, 3), ago(2): (0, 1)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[[^]]*sku_id[^]]*\], functions=\[[^]]*approx_count_distinct", plan)
+
+
 def test_forecast_reads_its_examples_from_a_table(spark, scratch):
     src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 90, 1), supply_info=supplied("a", 1))
     got = estimates.forecast_l30d_demand(spark, src)
