@@ -181,17 +181,18 @@ def replenishment_tracker(inp: RunInputs, w4: DataFrame) -> DataFrame:
 def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     """The reorder decision replayed for every core day of the last 56 days, for ``skus``.
 
-    Demand windows come from one range-window pass over the SKUs' daily rows;
-    in-progress is the open-supply test, with no age limit.
+    Demand windows come from one pass over the SKUs' daily rows;
+    in-progress is the open-supply test, with no age limit. Only the columns that
+    a step needs are sent to it.
     """
     p = inp.policy
     y = report_dates(inp.run_date)["Y"]
     first = y - dt.timedelta(days=p.history_days - 1)
     keys = skus.select("country", "sku_id").distinct()
-    profile = inp.profile.join(keys, ["country", "sku_id"], "left_semi")
-    profile = profile.where(F.col("day") <= F.lit(y))
-    rows = day_rows(profile.where(F.col("day") >= F.lit(first)))
-    feats = demand.sales_windows(profile, rows.select("country", "sku_id", F.col("day").alias("as_of")), p)
+    rows = day_rows(inp.profile.where(F.col("day").between(F.lit(first), F.lit(y)))).join(keys, ["country", "sku_id"], "left_semi")
+    feats = demand.sales_windows(
+        inp.profile.where(F.col("day") <= F.lit(y)), rows.select("country", "sku_id", F.col("day").alias("as_of")), p
+    )
     sup = inp.supply.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
     ledger = inp.facts_ledger.join(keys, ["country", "sku_id"], "left_semi")
     frame = (
@@ -200,9 +201,9 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     )
     frame = history.open_supply_by_day(frame, ledger, first, y, p)
     decided = reorder.decide(frame, "open_supply", p)
-    return decided.select(
+    return inp.kept(decided.select(
         "country", "sku_id", F.col("day").alias("reorder_date"), "reorder_recommendation", "reorder_point"
-    )
+    ))
 
 
 def matched_triggers(inp: RunInputs, tracker: DataFrame) -> DataFrame:

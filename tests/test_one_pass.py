@@ -37,6 +37,21 @@ def test_rows_that_lie_together_by_sku_are_joined_by_day_where_they_are(spark):
     assert spark.conf.get(name) == before
 
 
+def test_lists_are_collected_from_rows_in_order_without_a_second_sort(spark):
+    values = spark.range(50).select((F.col("id") % 5).alias("k"), "id").groupBy("k").agg(F.collect_list("id").alias("ids"))
+    with storage.joins_by_sku(spark):
+        plan = values.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan
+
+
+def test_replayed_decisions_are_read_from_a_table(spark, scratch):
+    src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 90, 1), supply_info=supplied("a", 28, 1))
+    got = reports.reorder_history(spark, src)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert got.count() == 56
+
+
 def test_trimmed_mean_is_exact_at_the_limit_and_for_large_values(spark):
     cases = {"few": ([10] * 4 + [100], 28.0), "many": ([10] * 9 + [100], 10.0), "one": ([7], 7.0), "equal": ([3] * 6, 3.0),
              "large": ([10**8] * 9 + [10**9], 1e8)}
