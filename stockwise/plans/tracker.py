@@ -109,7 +109,7 @@ def earliest_request(cohort_legs: DataFrame) -> DataFrame:
 def tracker_skus(inp: RunInputs, w4: DataFrame) -> DataFrame:
     """W4 snapshot SKUs whose supply row on yesterday has sourcing status 0."""
     y = report_dates(inp.run_date)["Y"]
-    active = inp.supply.where((F.col("day") == F.lit(y)) & (F.col("sourcing_status") == 0)).select(
+    active = inp.supply_terms.where((F.col("day") == F.lit(y)) & (F.col("sourcing_status") == 0)).select(
         "country", "sku_id"
     )
     return w4.join(active, ["country", "sku_id"], "left_semi")
@@ -193,7 +193,7 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     feats = demand.sales_windows(
         inp.profile.where(F.col("day") <= F.lit(y)), rows.select("country", "sku_id", F.col("day").alias("as_of")), p
     )
-    sup = inp.supply.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
+    sup = inp.supply_terms.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
     ledger = inp.facts_ledger.join(keys, ["country", "sku_id"], "left_semi")
     frame = (
         rows.join(feats.withColumnRenamed("as_of", "day"), ["country", "sku_id", "day"], "left")
@@ -274,7 +274,7 @@ def inbound_report(inp: RunInputs, measures: DataFrame) -> DataFrame:
         *[F.col(f"_b.{c}").alias(c) for c in ("inbound_id", "supplier_name", "supplier_id", "coverage_at_pr",
                                              *LEG_COLUMNS)],
     )
-    lead = supply.supplier_lead_time(inp.supply)
+    lead = supply.supplier_lead_time(inp.supply_terms)
     return (
         best.join(request_modes(measures), ["country", "pr_id"], "left")
         .join(lead, ["country", "supplier_id"], "left")
