@@ -191,7 +191,8 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     keys = skus.select("country", "sku_id").distinct()
     rows = day_rows(inp.profile.where(F.col("day").between(F.lit(first), F.lit(y)))).join(keys, ["country", "sku_id"], "left_semi")
     feats = demand.sales_windows(
-        inp.profile.where(F.col("day") <= F.lit(y)), rows.select("country", "sku_id", F.col("day").alias("as_of")), p
+        inp.profile.where(F.col("day") <= F.lit(y)), rows.select("country", "sku_id", F.col("day").alias("as_of")), p,
+        saved=inp.materialize,
     )
     sup = inp.supply_terms.select("country", "sku_id", "day", "avg_lead_time", "stddev_lead_time")
     ledger = inp.facts_ledger.join(keys, ["country", "sku_id"], "left_semi")
@@ -203,7 +204,7 @@ def reorder_history(inp: RunInputs, skus: DataFrame) -> DataFrame:
     decided = reorder.decide(frame, "open_supply", p)
     return inp.kept(decided.select(
         "country", "sku_id", F.col("day").alias("reorder_date"), "reorder_recommendation", "reorder_point"
-    ))
+    ), "reorder_date")
 
 
 def matched_triggers(inp: RunInputs, tracker: DataFrame) -> DataFrame:

@@ -44,6 +44,22 @@ def test_lists_are_collected_from_rows_in_order_without_a_second_sort(spark):
     assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan
 
 
+def test_saved_days_are_grouped_and_joined_by_sku_where_they_are(spark):
+    days = spark.range(600).select(
+        F.lit("MY").alias("country"), (F.col("id") % 20).cast("string").alias("sku_id"), F.date_sub(F.lit(ago(1)), (F.col("id") / 20).cast("int")).alias("day"),
+        F.array(F.struct(F.lit(3).cast("bigint").alias("v"), F.lit(1).cast("bigint").alias("c"))).alias("vals"),
+        F.lit(3).cast("bigint").alias("day_sales"), F.lit(True).alias("purchasable"),
+    )
+    saved = storage.saved(days, ["country", "sku_id"], ["day"])
+    assert sorted(saved.collect()) == sorted(days.collect())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("saved")]
+    with storage.joins_by_sku(spark):
+        windows = demand.sales_windows(saved, saved.select("country", "sku_id", F.col("day").alias("as_of")), saved=True)
+        plan = windows._jdf.queryExecution().executedPlan().toString()
+        assert {r.l30d_adis for r in windows.collect()} == {3.0} and windows.count() == 600
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and not re.search(r"\bSort \[", plan)
+
+
 def test_replayed_decisions_are_read_from_a_table(spark, scratch):
     src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 90, 1), supply_info=supplied("a", 28, 1))
     got = reports.reorder_history(spark, src)
