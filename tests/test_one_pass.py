@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from stockwise.operators import demand, summaries
-from stockwise.plans import estimates, reports, storage
+from stockwise.plans import estimates, publication, reports, storage
 from world import ago, sold, supplied, write_tables
 
 
@@ -60,6 +60,15 @@ def test_saved_days_are_grouped_and_joined_by_sku_where_they_are(spark):
     assert "SortMergeJoin" in plan and "Exchange" not in plan and not re.search(r"\bSort \[", plan)
 
 
+def test_large_extracts_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 3, 1) + sold("b", 2, 1, country="TH"), supply_info=supplied("a", 1))
+    written, replace = {}, storage.replace
+    monkeypatch.setattr(storage, "replace", lambda df, path, *a, **more: written.update({os.path.basename(path): more}) or replace(df, path, *a, **more))
+    got = {(r.extract, r.country): r.rows for r in publication.extract_country_inputs(spark, src, ["MY", "TH"], out=scratch).collect()}
+    assert (got["scan_daily_core", "MY"], got["scan_daily_core", "TH"], got["scan_supply_info", "MY"]) == (3, 2, 1)
+    assert {name for name, more in written.items() if not more["rebalanced"]} == {"scan_daily_core", "scan_supply_info", "scan_stock_mart"}
+
+
 def test_replayed_decisions_are_read_from_a_table(spark, scratch):
     src = write_tables(spark, os.path.join(scratch, "src"), daily_core=sold("a", 90, 1), supply_info=supplied("a", 28, 1))
     got = reports.reorder_history(spark, src)
